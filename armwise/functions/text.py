@@ -6,7 +6,7 @@ code generation with no Python worker involved.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Instrument words that may appear in an exported baseline header, upper case
@@ -26,22 +26,22 @@ def strip_text(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _EDGE_SPACE, "")
 
 
-def item_code(header: Column | str) -> Column:
-    """Canonical item code of a raw exported header, or null.
+_INSTRUMENT_WORD = r"(?<![A-Za-z0-9])(" + "|".join(INSTRUMENT_WORDS) + r")(?![A-Za-z0-9])"
+
+
+def item_code_from_stripped(h: Column | str) -> Column:
+    """Canonical item code of a header that is already stripped, or null.
 
-    `AQ7` and `AQ7 ` give `AQ7`.  A header whose text before the first dot or
-    space is a number n, and whose words include exactly one instrument word,
-    gives `<INSTRUMENT>_<n>`: `12. STAI ...`, `12.STAI ...` and padded
-    variants all give `STAI_12`.  Anything else (the comment column, a header
-    naming no instrument or two) gives null.
+    `AQ7` gives `AQ7`.  A header whose text before the first dot or space is
+    a number n, and whose words include exactly one instrument word (in any
+    number of occurrences), gives `<INSTRUMENT>_<n>`.  Anything else (the
+    comment column, a header naming no instrument or two) gives null.
+    All instrument words are found in one regular-expression pass.
     """
-    h = strip_text(header)
+    h = _col(h)
     aq = F.regexp_extract(h, r"^(AQ[0-9]+)$", 1)
     number = F.regexp_extract(h, r"^([0-9]+)(?:[. ]|$)", 1)
-    found = F.array_compact(F.array(*[
-        F.when(h.rlike(rf"(^|[^A-Za-z0-9]){w}([^A-Za-z0-9]|$)"), F.lit(w))
-        for w in INSTRUMENT_WORDS
-    ]))
+    found = F.array_distinct(F.regexp_extract_all(h, F.lit(_INSTRUMENT_WORD), 1))
     return (
         F.when(aq != "", aq)
         .when((number != "") & (F.size(found) == 1),
@@ -49,6 +49,28 @@ def item_code(header: Column | str) -> Column:
     )
 
 
+def item_code(header: Column | str) -> Column:
+    """Canonical item code of a raw exported header, or null.
+
+    `AQ7` and `AQ7 ` give `AQ7`; `12. STAI ...`, `12.STAI ...` and padded
+    variants all give `STAI_12`.  For large tables prefer
+    `with_item_code`, which strips each header once.
+    """
+    return item_code_from_stripped(strip_text(header))
+
+
+def with_item_code(df: DataFrame, header: str = "item_header", out: str = "item_code") -> DataFrame:
+    """`df` with the item code of column `header` added as `out`.
+
+    The stripped header is projected first, so the strip runs once per row
+    and the optimizer keeps it as its own projection instead of inlining it
+    into every branch of the code expression.
+    """
+    tmp = f"__stripped_{out}"
+    staged = df.withColumn(tmp, strip_text(header))
+    return staged.withColumn(out, item_code_from_stripped(tmp)).drop(tmp)
+
+
 def codebook_item_code(instrument: Column | str, item_no: Column | str) -> Column:
     """Item code of a codebook row: `AQ<n>` for AQ, else `<INSTRUMENT>_<n>`."""
     inst = _col(instrument)

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from armwise.functions.text import codebook_item_code, item_code, likert_score, reverse_score
+from armwise.operators.joins import join_small
+from armwise.functions.text import codebook_item_code, likert_score, reverse_score, with_item_code
 
 FORM_OF_INSTRUMENT = {"AQ": "survey2"}
 DEFAULT_FORM = "baseline"
@@ -44,13 +45,29 @@ def codebook(scale_items: DataFrame) -> DataFrame:
     )
 
 
+def header_codes(answers: DataFrame) -> DataFrame:
+    """(item_header, item_code) for every distinct raw header that names an item.
+
+    Headers are a small vocabulary (format variants of each item), so the
+    parsing runs once per distinct header, not once per answer row; the
+    distinct is combined map-side before its shuffle.
+    """
+    headers = answers.groupBy("item_header").agg(F.count(F.lit(1)).alias("_rows"))
+    coded = with_item_code(headers)
+    # The filter names the aggregate's row count, so the optimizer keeps it
+    # above the distinct instead of pushing the parsing down to every row.
+    named = F.when(F.col("_rows") > 0, F.col("item_code")).isNotNull()
+    return coded.where(named).select("item_header", "item_code")
+
+
 def item_cells(answers: DataFrame) -> DataFrame:
     """Answer rows whose header names an item, with its item_code.
 
-    The comment column and any header naming no item are left out.
+    The comment column and any header naming no item are left out by the
+    inner join with the header codes, which is broadcast when the number of
+    distinct headers is within the broadcast limit.
     """
-    return answers.withColumn("item_code", item_code("item_header")).where(
-        F.col("item_code").isNotNull())
+    return join_small(answers, header_codes(answers), "item_header")
 
 
 def normalize_headers(answers: DataFrame) -> DataFrame:
@@ -59,18 +76,31 @@ def normalize_headers(answers: DataFrame) -> DataFrame:
         answers.select("item_header", "answer_id").distinct()
         .groupBy("item_header").agg(F.count(F.lit(1)).alias("n_rows"))
     )
-    return per_header.select("item_header", item_code("item_header").alias("item_code"), "n_rows")
+    return with_item_code(per_header).select("item_header", "item_code", "n_rows")
+
 
+def submission_cells(cells: DataFrame) -> DataFrame:
+    """One row per (subject_id, item_code, form, submission_id).
 
-def latest_submissions(cells: DataFrame) -> DataFrame:
+    Re-delivered copies collapse here; when a submission holds an item twice
+    the last saved cell (then the larger answer_id) wins.  `at` is the
+    (submitted_at, answer_id) ordering key of the kept cell.  Keyed by cell,
+    so a hot subject is spread over its items and submissions.
+    """
+    key = F.struct("submitted_at", "answer_id")
+    return cells.groupBy("subject_id", "item_code", "form", "submission_id").agg(
+        F.max_by("answer", key).alias("answer"), F.max(key).alias("at"))
+
+
+def latest_submissions(per_cell: DataFrame) -> DataFrame:
     """Per (subject_id, form): the submission with the latest max(submitted_at).
 
     Ties go to the larger submission_id.  The first aggregation is keyed by
-    submission, so it combines map-side and a hot subject is spread over its
-    submissions.
+    submission, so a hot subject is spread over its submissions; the result
+    has one row per subject and form.
     """
-    per_submission = cells.groupBy("subject_id", "form", "submission_id").agg(
-        F.max("submitted_at").alias("last_at"))
+    per_submission = per_cell.groupBy("subject_id", "form", "submission_id").agg(
+        F.max("at.submitted_at").alias("last_at"))
     return per_submission.groupBy("subject_id", "form").agg(
         F.max_by("submission_id", F.struct("last_at", "submission_id")).alias("submission_id"))
 
@@ -87,13 +117,16 @@ def item_scores(answers: DataFrame, scale_items: DataFrame) -> DataFrame:
 
     One row per (subject_id, item_code); re-delivered rows count once.
     Columns: subject_id, item_code, form, submission_id, raw_answer, score.
+
+    `answers` is scanned and parsed once: both the choice of submission and
+    the kept cells read the same per-cell aggregate, whose shuffle output
+    Spark reuses.
     """
-    cells = item_cells(answers)
-    chosen = latest_submissions(cells)
-    kept = cells.join(chosen, ["subject_id", "form", "submission_id"], "left_semi")
+    per_cell = submission_cells(item_cells(answers))
+    chosen = latest_submissions(per_cell)
+    kept = per_cell.join(chosen, ["subject_id", "form", "submission_id"], "left_semi")
     one = kept.groupBy("subject_id", "item_code").agg(
-        F.max_by(F.struct("form", "submission_id", "answer"),
-                 F.struct("submitted_at", "answer_id")).alias("c"))
+        F.max_by(F.struct("form", "submission_id", "answer"), "at").alias("c"))
     flat = one.select("subject_id", "item_code", "c.form", "c.submission_id",
                       F.col("c.answer").alias("answer"))
     scored = score_cells(flat, codebook(scale_items))

@@ -36,9 +36,10 @@ def repeat_seeds(repeats: int, seed: int = 31, base: int = 67, step: int = 30) -
 def repeated_folds(df: DataFrame, key: str, strata: Sequence[str], k: int,
                    seeds: Sequence[int], bits: int = 10) -> DataFrame:
     """(repeat, key, fold) for each seed, all repeats ranked in one job."""
-    spark = df.sparkSession
-    seeds_df = spark.createDataFrame([(i, int(s)) for i, s in enumerate(seeds)], "repeat int, _seed int")
-    rows = df.select(key, *strata).crossJoin(F.broadcast(seeds_df))
+    # One copy of each row per repeat, made by exploding the (small) seed list.
+    seeds_arr = F.array(*[F.struct(F.lit(i).alias("repeat"), F.lit(int(s)).alias("_seed"))
+                          for i, s in enumerate(seeds)])
+    rows = df.select(key, *strata, F.explode(seeds_arr).alias("_r")).select(key, *strata, "_r.repeat", "_r._seed")
     hashed = rows.withColumn("_fh", portable_hash(F.col("_seed").cast("string"), F.col(key)))
     ranked = rank_in_buckets(hash_buckets(hashed, "_fh", bits), ["repeat", *strata], ["_fh", key], "_frank")
     return ranked.select("repeat", key, *strata, ((F.col("_frank") - 1) % k).cast("int").alias("fold"))

@@ -30,8 +30,8 @@ def with_zscores(visits: DataFrame, scores=ANXIETY_SCORES) -> DataFrame:
 
     The one-row moment table is broadcast; no shuffle of the visit rows.
     """
-    moments = baseline_moments(visits, scores)
-    joined = visits.crossJoin(F.broadcast(moments))
+    moments = baseline_moments(visits, scores).withColumn("_one", F.lit(1))
+    joined = visits.withColumn("_one", F.lit(1)).join(F.broadcast(moments), "_one").drop("_one")
     return joined.withColumns({
         f"z_{s}": F.try_divide(F.col(s) - F.col(f"m_{s}"), F.col(f"s_{s}")) for s in scores
     }).drop(*[f"{p}_{s}" for s in scores for p in ("m", "s")])

@@ -42,8 +42,12 @@ def value_buckets(df: DataFrame, group_cols: Sequence[str], value_col: str,
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = df.groupBy(*group_cols).agg(
         F.percentile_approx(value_col, probs, accuracy).alias("_rk_bounds"))
-    joined = df.join(F.broadcast(bounds), list(group_cols), "left") if group_cols else \
-        df.crossJoin(F.broadcast(bounds))
+    if group_cols:
+        joined = df.join(F.broadcast(bounds), list(group_cols), "left")
+    else:
+        # One boundary row for the whole input, joined on a constant key.
+        joined = df.withColumn("_rk_one", F.lit(1)).join(
+            F.broadcast(bounds.withColumn("_rk_one", F.lit(1))), "_rk_one", "left").drop("_rk_one")
     return joined.withColumn(
         _B, F.size(F.filter("_rk_bounds", lambda b: b < F.col(value_col)))
     ).drop("_rk_bounds")

@@ -79,21 +79,62 @@ def search_blocks(table: DataFrame, key: str = "subject_id", outer_k: int = 3, o
     return outer, inner
 
 
-def fit_advantage(table: DataFrame, features: Sequence[str], candidates: Sequence[dict],
-                  outer: DataFrame, inner: DataFrame, key: str = "subject_id") -> AdvantageFit:
-    """Run every search of the study from one grouped moment aggregation."""
-    rows = inner.join(table.select(key, *features, "y"), key)
-    blocks = linear.group_moments(rows, ["arm", "train_set", "repeat", "inner"], features, "y")
-    result = AdvantageFit(list(features))
-    for arm, train_set in sorted({(a, t) for a, t, _, _ in blocks}):
-        mine = {(r, f): m for (a, t, r, f), m in blocks.items() if a == arm and t == train_set}
+SEARCH_SCHEMA = (
+    "arm string, train_set int, best int, intercept double, coef array<double>, center array<double>, "
+    "scale array<double>, train_rmse double, s_cand array<int>, s_rep array<int>, s_fold array<int>, "
+    "s_train array<double>, s_valid array<double>"
+)
+
+
+def _search_group(features: list[str], candidates: list[dict]):
+    """Run one whole search (all repeats, folds and candidates) from its moment blocks."""
+    import pandas as pd
+    q = len(features) + 1
+
+    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        arm, train_set = key
+        mine = {(int(r), int(f)): linear.Moments(int(n), np.asarray(mu, dtype=float),
+                                                 np.asarray(c, dtype=float).reshape(q, q))
+                for r, f, n, mu, c in zip(pdf["repeat"], pdf["inner"], pdf["_n"], pdf["_mean"], pdf["_cov"])}
         scores, best = linear.search_from_blocks(mine, features, candidates)
         first_repeat = min(r for r, _ in mine)
         whole = linear.merge_all([m for (r, _), m in sorted(mine.items()) if r == first_repeat])
         fit = linear.fit_candidates(whole, features, [candidates[best]])[0]
-        result.searches[(arm, train_set)] = SearchResult(
-            arm, train_set, list(candidates), scores, best, fit,
-            float(np.sqrt(linear.mse_on(whole, fit))))
+        cols = list(zip(*scores))
+        return pd.DataFrame([{
+            "arm": arm, "train_set": int(train_set), "best": best, "intercept": fit.intercept,
+            "coef": fit.coef.tolist(), "center": fit.center.tolist(), "scale": fit.scale.tolist(),
+            "train_rmse": float(np.sqrt(linear.mse_on(whole, fit))),
+            "s_cand": list(cols[0]), "s_rep": list(cols[1]), "s_fold": list(cols[2]),
+            "s_train": list(cols[3]), "s_valid": list(cols[4])}])
+    return run
+
+
+def fit_advantage(table: DataFrame, features: Sequence[str], candidates: Sequence[dict],
+                  outer: DataFrame, inner: DataFrame, key: str = "subject_id") -> AdvantageFit:
+    """Run every search of the study from one grouped moment aggregation.
+
+    Each (arm, training set) search runs as one task over its moment blocks
+    (applyInPandas), so the searches run in parallel on the executors; only
+    each winner's coefficients and the score table return to the driver.
+    """
+    features, candidates = list(features), list(candidates)
+    rows = inner.join(table.select(key, *features, "y"), key)
+    blocks = linear.moments_frame(rows, ["arm", "train_set", "repeat", "inner"], features, "y")
+    # The input is tiny (one row per block), so adaptive execution would pack
+    # every search into one task; an explicit partition count per search
+    # keeps them apart (a count given by the caller is never coalesced).
+    n_searches = len(ARMS) * (int(outer.agg(F.max("outer")).first()[0]) + 2)
+    spread = blocks.repartition(n_searches, "arm", "train_set")
+    searched = spread.groupBy("arm", "train_set").applyInPandas(_search_group(features, candidates),
+                                                               SEARCH_SCHEMA)
+    result = AdvantageFit(features)
+    for r in sorted(searched.collect(), key=lambda r: (r["arm"], r["train_set"])):
+        fit = linear.LinearFit(tuple(features), float(r["intercept"]), np.asarray(r["coef"], dtype=float),
+                               np.asarray(r["center"], dtype=float), np.asarray(r["scale"], dtype=float))
+        scores = list(zip(r["s_cand"], r["s_rep"], r["s_fold"], r["s_train"], r["s_valid"]))
+        result.searches[(r["arm"], r["train_set"])] = SearchResult(
+            r["arm"], r["train_set"], candidates, scores, int(r["best"]), fit, float(r["train_rmse"]))
     return result
 
 

@@ -26,24 +26,23 @@ def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def moments(df: DataFrame, cols: Sequence[str]) -> dict:
-    """Count, means and population covariance matrix of `cols` over complete rows."""
+    """Count, means and population covariance matrix of `cols` over complete rows.
+
+    Each partition reduces its rows to (count, mean, co-moment matrix) with
+    numpy and the partials are merged with the parallel-variance formula
+    (see `linear.moments_frame`), so a wide matrix is one pass and not one
+    aggregate expression per pair of columns.
+    """
+    from armwise.operators.linear import moments_frame
     cols = list(cols)
-    rows = complete_rows(df, cols)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]
-    for i in range(len(cols)):
-        for j in range(i, len(cols)):
-            aggs.append(F.covar_pop(cols[i], cols[j]).alias(f"c{i}_{j}"))
-    r = rows.agg(*aggs).first()
     p = len(cols)
-    n = int(r["n"])
-    mean = np.array([r[f"m{i}"] if r[f"m{i}"] is not None else np.nan for i in range(p)], dtype=float)
-    cov = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            v = r[f"c{i}_{j}"]
-            cov[i, j] = cov[j, i] = np.nan if v is None else v
-    return {"cols": cols, "n": n, "mean": mean, "cov": cov}
+    rows = moments_frame(df.withColumn("_all", F.lit(0)), ["_all"], cols[:-1], cols[-1]).collect()
+    if not rows or int(rows[0]["_n"]) == 0:
+        return {"cols": cols, "n": 0, "mean": np.full(p, np.nan), "cov": np.full((p, p), np.nan)}
+    r = rows[0]
+    mean = np.asarray(r["_mean"], dtype=float)
+    cov = np.asarray(r["_cov"], dtype=float).reshape(p, p)
+    return {"cols": cols, "n": int(r["_n"]), "mean": mean, "cov": cov}
 
 
 def correlation(m: dict) -> np.ndarray:

@@ -88,6 +88,22 @@ def _merge_partials(cols_count: int):
     return run
 
 
+def moments_frame(df: DataFrame, group_cols: Sequence[str], features: Sequence[str],
+                  label: str) -> DataFrame:
+    """The grouped moments as a DataFrame: (group..., _n, _mean, _cov flattened).
+
+    One row per group; see `group_moments` for how they are computed.
+    """
+    group_cols = list(group_cols)
+    cols = [*features, label]
+    rows = complete_rows(df, cols).select(*group_cols, *[F.col(c).cast("double") for c in cols])
+    key_fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
+                           for f in rows.schema.fields if f.name in group_cols)
+    schema = f"{key_fields}, _n bigint, _mean array<double>, _cov array<double>"
+    partials = rows.mapInPandas(_partial_moments(group_cols, cols), schema)
+    return partials.groupBy(*group_cols).applyInPandas(_merge_partials(len(cols)), schema)
+
+
 def group_moments(df: DataFrame, group_cols: Sequence[str], features: Sequence[str],
                   label: str) -> dict[tuple, Moments]:
     """Moments of (features..., label) per group, over rows complete in all of them.
@@ -98,15 +114,8 @@ def group_moments(df: DataFrame, group_cols: Sequence[str], features: Sequence[s
     partition, never the group's rows.  Only the merged (p+1)^2 matrices
     reach the Spark driver.
     """
-    group_cols = list(group_cols)
-    cols = [*features, label]
-    rows = complete_rows(df, cols).select(*group_cols, *[F.col(c).cast("double") for c in cols])
-    key_fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
-                           for f in rows.schema.fields if f.name in group_cols)
-    schema = f"{key_fields}, _n bigint, _mean array<double>, _cov array<double>"
-    partials = rows.mapInPandas(_partial_moments(group_cols, cols), schema)
-    merged = partials.groupBy(*group_cols).applyInPandas(_merge_partials(len(cols)), schema)
-    q = len(cols)
+    merged = moments_frame(df, group_cols, features, label)
+    q = len(features) + 1
     return {tuple(r[g] for g in group_cols): Moments(int(r["_n"]), np.asarray(r["_mean"], dtype=float),
                                                       np.asarray(r["_cov"], dtype=float).reshape(q, q))
             for r in merged.collect()}

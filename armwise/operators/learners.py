@@ -1,17 +1,19 @@
 """MLlib learners for the responder labels: searches, held-out predictions and importances.
 
 Every learner is a `pyspark.ml` estimator trained on a distributed
-DataFrame.  A search is `CrossValidator` over a caller-given grid with the
+DataFrame.  A search fits every candidate of a caller-given grid on the
 folds taken from a fold column (portable hash folds, so the split is the
 same in any engine), scored by exact ROC AUC (`numBins=0`) for classifiers
-or RMSE for regressors; the best mean fold score wins, the first candidate
-on ties, and the winner is refitted on all rows.  Class-balanced weights
+or RMSE for regressors, with every (fold, candidate) fit submitted
+concurrently; the best mean fold score wins, the first candidate on ties,
+and the winner is refitted on all rows.  Class-balanced weights
 (rows / (classes x class rows)) enter through `weightCol`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
@@ -19,7 +21,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvalu
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -46,6 +48,23 @@ BOOSTED_REGRESSOR_GRID = {"maxIter": [50], "maxDepth": [2, 3], "stepSize": [0.05
 HUBER_GRID = {"regParam": [1e-4, 1e-3, 1e-2]}
 
 
+# Independent fits submitted at once; each is a Spark job over the cluster.
+FIT_THREADS = 8
+
+
+def in_parallel(tasks: Sequence[Callable], threads: int = FIT_THREADS) -> list:
+    """Run independent fitting tasks concurrently from the driver; results in task order.
+
+    Each task submits its own Spark jobs; running them together lets small
+    jobs share the executors instead of waiting for each other.
+    """
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(threads, len(tasks))) as pool:
+        return list(pool.map(lambda t: t(), tasks))
+
+
 def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> DataFrame:
     """Rows complete in `features`, with the MLlib feature vector added."""
     return VectorAssembler(inputCols=list(features), outputCol=out).transform(complete_rows(df, features))
@@ -92,36 +111,47 @@ def evaluator(task: str, label: str = "label"):
 
 
 def grid_search(df: DataFrame, est: Estimator, grid: dict, task: str, fold_col: str = "fold",
-                label: str = "label", parallelism: int = 4):
-    """CrossValidator over `grid` with the folds of `fold_col`; returns (model, score rows).
-
-    Score rows are (candidate, params as text, mean score, is best).
+                label: str = "label", threads: int = FIT_THREADS):
+    """Search `grid` over the folds of `fold_col`; returns (refitted best model, score rows).
+
+    Every (fold, candidate) fit is an independent Spark job and they are
+    submitted concurrently.  A candidate's score is the unweighted mean of
+    its fold scores (AUC for classification, RMSE for regression); the best
+    wins, the first candidate on ties, and is refitted on all rows.  Score
+    rows are (candidate, params as text, mean score, is best).
     """
     maps = param_maps(est, grid)
     k = int(df.agg(F.max(fold_col)).first()[0]) + 1
-    cv = CrossValidator(estimator=est, estimatorParamMaps=maps, evaluator=evaluator(task, label),
-                        foldCol=fold_col, numFolds=k, parallelism=parallelism, seed=67)
-    model = cv.fit(df)
-    metrics = list(model.avgMetrics)
+    ev = evaluator(task, label)
+
+    def score(f: int, i: int) -> float:
+        model = est.fit(df.where(F.col(fold_col) != f), maps[i])
+        return float(ev.evaluate(model.transform(df.where(F.col(fold_col) == f))))
+
+    pairs = [(f, i) for f in range(k) for i in range(len(maps))]
+    values = in_parallel([lambda f=f, i=i: score(f, i) for f, i in pairs], threads)
+    per = [[v for (f, i), v in zip(pairs, values) if i == c] for c in range(len(maps))]
+    metrics = [sum(v) / len(v) for v in per]
     best = max(range(len(metrics)), key=lambda i: (metrics[i], -i)) if task == "classification" \
         else min(range(len(metrics)), key=lambda i: (metrics[i], i))
+    model = est.fit(df, maps[best])
     rows = []
-    for i, (pm, score) in enumerate(zip(maps, metrics)):
+    for i, (pm, value) in enumerate(zip(maps, metrics)):
         text = ", ".join(f"{p.name}={v}" for p, v in sorted(pm.items(), key=lambda kv: kv[0].name))
-        rows.append((i, text, float(score), i == best))
-    return model.bestModel, rows
+        rows.append((i, text, float(value), i == best))
+    return model, rows
 
 
 def cross_val_predict(df: DataFrame, est: Estimator, fold_col: str = "fold", keep: Sequence[str] = ()) -> DataFrame:
     """One held-out prediction per row: fit on the other folds, transform the fold.
 
-    The folds are fitted one after another; each fit is a distributed job
-    over the training rows, and the held-out predictions are unioned.
+    The folds are fitted concurrently; each fit is a distributed job over
+    the training rows, and the held-out predictions are unioned.
     """
     k = int(df.agg(F.max(fold_col)).first()[0]) + 1
+    models = fold_models(df, est, fold_col)
     parts = []
-    for f in range(k):
-        model = est.fit(df.where(F.col(fold_col) != f))
+    for f, model in enumerate(models):
         pred = model.transform(df.where(F.col(fold_col) == f))
         cols = [*keep, fold_col, "prediction"]
         if "probability" in pred.columns:
@@ -137,4 +167,4 @@ def cross_val_predict(df: DataFrame, est: Estimator, fold_col: str = "fold", kee
 def fold_models(df: DataFrame, est: Estimator, fold_col: str = "fold") -> list:
     """The model of each fold (fitted on the other folds), in fold order."""
     k = int(df.agg(F.max(fold_col)).first()[0]) + 1
-    return [est.fit(df.where(F.col(fold_col) != f)) for f in range(k)]
+    return in_parallel([lambda f=f: est.fit(df.where(F.col(fold_col) != f)) for f in range(k)])

@@ -69,11 +69,11 @@ def boosted_classifier_search(spark: SparkSession, root: str) -> DataFrame:
 
 def grid_search(spark: SparkSession, root: str) -> DataFrame:
     """Both classifier searches for both targets, winners refitted; one score table."""
-    out = None
-    for kind in ("forest", "boosted"):
-        for target in ("state", "trait"):
-            part = _search(spark, root, kind, target)
-            out = part if out is None else out.unionByName(part)
+    parts = learners.in_parallel([lambda kind=kind, target=target: _search(spark, root, kind, target)
+                                  for kind in ("forest", "boosted") for target in ("state", "trait")])
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 
@@ -110,7 +110,9 @@ def _held_out(spark: SparkSession, root: str, kind: str, target: str) -> DataFra
 
 def cross_val_predict(spark: SparkSession, root: str) -> DataFrame:
     """Held-out class-1 probability of every row from the preset forest and boosted models."""
-    return _held_out(spark, root, "forest", "state").unionByName(_held_out(spark, root, "boosted", "state"))
+    forest, boosted = learners.in_parallel([lambda k=k: _held_out(spark, root, k, "state")
+                                            for k in ("forest", "boosted")])
+    return forest.unionByName(boosted)
 
 
 def calibration_bins(spark: SparkSession, root: str) -> DataFrame:
@@ -129,8 +131,10 @@ def fold_auc(spark: SparkSession, root: str) -> DataFrame:
 def tree_importances(spark: SparkSession, root: str, target: str = "state") -> DataFrame:
     """Normalized impurity importance of each feature per fold, forest and boosted presets."""
     rows = []
-    for kind in ("forest", "boosted"):
-        for f, imp in enumerate(fold_fits(spark, root, kind, target)[1]):
+    fits = learners.in_parallel([lambda kind=kind: fold_fits(spark, root, kind, target)
+                                 for kind in ("forest", "boosted")])
+    for kind, (_, importances) in zip(("forest", "boosted"), fits):
+        for f, imp in enumerate(importances):
             rows += [(kind, target, f, name, float(v)) for name, v in zip(FEATURE_COLUMNS, imp)]
     return spark.createDataFrame(rows, "model string, target string, fold int, feature string, importance double")
 
@@ -180,19 +184,20 @@ def responder_nested_cv(spark: SparkSession, root: str, target: str = "state", i
     if key in _NESTED:
         return _NESTED[key]
     outer = prepared(spark, root, target, seed=OUTER_SEED).withColumnRenamed("fold", "outer")
-    rows = []
-    for kind in ("forest", "boosted"):
-        k_outer = N_FOLDS
-        for o in range(k_outer):
-            train = outer.where(F.col("outer") != o).drop("weight")
-            train = folds.hash_folds(train, "row_no", ["label"], inner_k, FOLD_SEED)
-            train = cut_lineage(learners.with_balanced_weights(train, "label"))
-            model, scores = learners.grid_search(train, learners.make_estimator(kind), GRIDS[kind], "classification")
-            best = next(r for r in scores if r[3])
-            test = model.transform(outer.where(F.col("outer") == o)).withColumn(
-                "prob", vector_to_array("probability")[1])
-            auc = metrics.roc_auc(test, [], "label", "prob").first()["auc"]
-            rows.append((kind, target, o, best[1], float(best[2]), None if auc is None else float(auc)))
+
+    def one(kind: str, o: int) -> tuple:
+        train = outer.where(F.col("outer") != o).drop("weight")
+        train = folds.hash_folds(train, "row_no", ["label"], inner_k, FOLD_SEED)
+        train = cut_lineage(learners.with_balanced_weights(train, "label"))
+        model, scores = learners.grid_search(train, learners.make_estimator(kind), GRIDS[kind], "classification")
+        best = next(r for r in scores if r[3])
+        test = model.transform(outer.where(F.col("outer") == o)).withColumn(
+            "prob", vector_to_array("probability")[1])
+        auc = metrics.roc_auc(test, [], "label", "prob").first()["auc"]
+        return (kind, target, o, best[1], float(best[2]), None if auc is None else float(auc))
+
+    rows = learners.in_parallel([lambda kind=kind, o=o: one(kind, o)
+                                 for kind in ("forest", "boosted") for o in range(N_FOLDS)])
     _NESTED[key] = spark.createDataFrame(rows, "model string, target string, outer_fold int, params string, "
                                                "inner_auc double, outer_auc double")
     return _NESTED[key]
@@ -253,11 +258,13 @@ def _regressor_search(spark: SparkSession, root: str, kind: str, grid: dict) ->
     rows = s.table.join(s.outer.select("subject_id", F.col("outer").alias("fold")), "subject_id") \
         .withColumn("label", F.col("y"))
     data = cut_lineage(learners.assemble(rows, s.kept))
-    out = []
-    for arm in ("treated", "control"):
+    def one(arm: str) -> list:
         _, scores = learners.grid_search(data.where(F.col("arm") == arm), learners.make_estimator(kind),
                                          grid, "regression")
-        out += [(kind, arm, *r) for r in scores]
+        return [(kind, arm, *r) for r in scores]
+
+    out = [row for part in learners.in_parallel([lambda a=a: one(a) for a in ("treated", "control")])
+           for row in part]
     return spark.createDataFrame(out, "model string, arm string, candidate int, params string, "
                                       "mean_rmse double, best boolean")
 

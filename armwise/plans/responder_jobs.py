@@ -194,12 +194,12 @@ def responder_nested_cv(spark: SparkSession, root: str, target: str = "state", i
         test = model.transform(outer.where(F.col("outer") == o)).withColumn(
             "prob", vector_to_array("probability")[1])
         auc = metrics.roc_auc(test, [], "label", "prob").first()["auc"]
-        return (kind, target, o, best[1], float(best[2]), None if auc is None else float(auc))
+        return (kind, target, o, int(best[0]), best[1], float(best[2]), None if auc is None else float(auc))
 
     rows = learners.in_parallel([lambda kind=kind, o=o: one(kind, o)
                                  for kind in ("forest", "boosted") for o in range(N_FOLDS)])
-    _NESTED[key] = spark.createDataFrame(rows, "model string, target string, outer_fold int, params string, "
-                                               "inner_auc double, outer_auc double")
+    _NESTED[key] = spark.createDataFrame(rows, "model string, target string, outer_fold int, candidate int, "
+                                               "params string, inner_auc double, outer_auc double")
     return _NESTED[key]
 
 
@@ -208,13 +208,46 @@ def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     per = responder_nested_cv(spark, root)
     iv = metrics.t_interval_table(per, ["model", "target"], "outer_auc")
     from pyspark.sql.window import Window
-    w = Window.partitionBy("target").orderBy(F.desc("mean"), "model")
+    w = Window.partitionBy("target").orderBy(F.desc("auc"), "model")
     return iv.select("model", "target", "k", F.col("mean").alias("auc"), "sd", "ci_lower", "ci_upper",
                      (F.col("mean") - F.col("ci_lower")).alias("err_low"),
                      (F.col("ci_upper") - F.col("mean")).alias("err_high")).withColumn(
         "rank", F.row_number().over(w))
 
 
+def rescore_winners(spark: SparkSession, root: str, target: str = "state") -> DataFrame:
+    """Cross-validate each distinct outer-fold winner again on all rows; flag the best per model.
+
+    Every winner of the nested search is fitted on the stratified folds of
+    the whole matrix; its fold AUCs give a mean, population deviation and
+    95% t interval, and the winner with the highest mean (the first
+    candidate on ties) is reported as the model's choice.
+    """
+    from pyspark.sql.window import Window
+    winners = sorted({(r["model"], int(r["candidate"])) for r in
+                      responder_nested_cv(spark, root, target).select("model", "candidate").collect()})
+    data = prepared(spark, root, target)
+    maps = {kind: learners.param_maps(learners.make_estimator(kind), GRIDS[kind]) for kind, _ in winners}
+    auc_eval = learners.evaluator("classification")
+
+    def fold_auc(kind: str, cand: int, f: int) -> tuple:
+        est = learners.make_estimator(kind)
+        model = est.fit(data.where(F.col("fold") != f), maps[kind][cand])
+        return (kind, target, cand, f, float(auc_eval.evaluate(model.transform(data.where(F.col("fold") == f)))))
+
+    rows = learners.in_parallel([lambda kind=kind, c=c, f=f: fold_auc(kind, c, f)
+                                 for kind, c in winners for f in range(N_FOLDS)])
+    per_fold = spark.createDataFrame(rows, "model string, target string, candidate int, fold int, auc double")
+    iv = metrics.t_interval_table(per_fold, ["model", "target", "candidate"], "auc")
+    params = spark.createDataFrame(
+        [(kind, c, ", ".join(f"{p.name}={v}" for p, v in sorted(maps[kind][c].items(), key=lambda kv: kv[0].name)))
+         for kind, c in winners], "model string, candidate int, params string")
+    w = Window.partitionBy("model", "target").orderBy(F.desc("mean"), "candidate")
+    return iv.join(params, ["model", "candidate"]).withColumn("best", F.row_number().over(w) == 1).select(
+        "model", "target", "candidate", "params", "k", F.col("mean").alias("auc"), "sd", "ci_lower",
+        "ci_upper", "best")
+
+
 def linear_shap(spark: SparkSession, root: str, target: str = "state") -> DataFrame:
     """Per held-out row and feature: scaled coefficient x (scaled value - training mean).
 

@@ -81,10 +81,11 @@ def with_balanced_weights(df: DataFrame, label: str, weight: str = "weight") ->
 
 def make_estimator(kind: str, label: str = "label", weight: str | None = "weight", seed: int = 67) -> Estimator:
     common = {"featuresCol": "features", "labelCol": label}
+    weighting = {"weightCol": weight} if weight else {}
     if kind == "forest":
-        return RandomForestClassifier(**common, weightCol=weight, seed=seed)
+        return RandomForestClassifier(**common, **weighting, seed=seed)
     if kind == "boosted":
-        return GBTClassifier(**common, weightCol=weight, seed=seed)
+        return GBTClassifier(**common, **weighting, seed=seed)
     if kind == "tree_regressor":
         return DecisionTreeRegressor(**common, seed=seed)
     if kind == "forest_regressor":

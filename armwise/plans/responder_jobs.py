@@ -37,8 +37,8 @@ def prepared(spark: SparkSession, root: str, target: str = "state", seed: str =
     return cut_lineage(learners.with_balanced_weights(rows, "label"))
 
 
-def _preset(kind: str, target: str):
-    est = learners.make_estimator(kind)
+def _preset(kind: str, target: str, weighted: bool = True):
+    est = learners.make_estimator(kind, weight="weight" if weighted else None)
     return est.copy({est.getParam(n): v for n, v in PRESETS[kind][target].items()})
 
 
@@ -248,6 +248,42 @@ def rescore_winners(spark: SparkSession, root: str, target: str = "state") -> Da
         "ci_upper", "best")
 
 
+def supervised_learning_curve(spark: SparkSession, root: str, target: str = "state") -> DataFrame:
+    """Accuracy of the preset forest trained on as many rows as each few-shot run has examples.
+
+    For every shot count n and seed of the few-shot sweep, the n rows with
+    the smallest portable hash H(seed, row_no) (ties by row_no) form the
+    training set, drawn without replacement, and every other complete row
+    is the test set.  The runs are fitted concurrently.  Per shot count:
+    runs, mean and sample deviation of accuracy, and mean training and test
+    sizes.
+    """
+    from armwise.functions.hashing import portable_hash
+    from armwise.operators.fewshot import SEEDS, SHOT_COUNTS
+    from armwise.operators.ranking import hash_buckets, rank_in_buckets
+    rows = learners.assemble(read_features(spark, root).withColumn(
+        "label", F.col(f"responder_{target}").cast("double")), FEATURE_COLUMNS)
+    seeds = F.array(*[F.lit(int(x)) for x in SEEDS])
+    keyed = rows.select("row_no", "label", "features", F.explode(seeds).alias("seed")).withColumn(
+        "_h", portable_hash(F.col("seed").cast("string"), F.col("row_no")))
+    ranked = cut_lineage(rank_in_buckets(hash_buckets(keyed, "_h"), ["seed"], ["_h", "row_no"], "draw_rank"))
+
+    def one(n: int, seed: int) -> tuple:
+        run = ranked.where(F.col("seed") == seed)
+        model = _preset("forest", target, weighted=False).fit(run.where(F.col("draw_rank") <= n))
+        scored = model.transform(run.where(F.col("draw_rank") > n))
+        r = scored.agg(F.count(F.lit(1)).alias("n"),
+                       F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")).first()
+        return (n, seed, n, int(r["n"]), None if r["acc"] is None else float(r["acc"]))
+
+    runs = learners.in_parallel([lambda n=n, sd=sd: one(n, sd) for n in SHOT_COUNTS for sd in SEEDS])
+    per_run = spark.createDataFrame(runs, "n_shots int, seed int, n_train int, n_test int, accuracy double")
+    return per_run.groupBy("n_shots").agg(
+        F.count(F.lit(1)).alias("runs"), F.bround(F.avg("accuracy"), 4).alias("accuracy_mean"),
+        F.bround(F.stddev_samp("accuracy"), 4).alias("accuracy_sd"),
+        F.avg("n_train").alias("n_train"), F.avg("n_test").alias("n_test")).orderBy("n_shots")
+
+
 def linear_shap(spark: SparkSession, root: str, target: str = "state") -> DataFrame:
     """Per held-out row and feature: scaled coefficient x (scaled value - training mean).
 

@@ -133,12 +133,12 @@ def moderation_bands(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_results(spark: SparkSession, root: str, out_dir: str | None = None,
-                  run_name: str = "elastic_net_vif10") -> DataFrame:
+                  run_name: str = "elastic_net_vif10", vif_threshold: float | None = VIF_THRESHOLD) -> DataFrame:
     """Write the advantage table, reports and metrics as CSV and JSON; list what was written.
 
     `out_dir` defaults to a new folder inside the checkpoint folder.
     """
-    s = study(spark, root)
+    s = study(spark, root, vif_threshold)
     base = (out_dir or scratch_path(spark, "results")).rstrip("/") + "/" + run_name
     outputs = {
         "advantage": s.adv,
@@ -160,3 +160,23 @@ def write_results(spark: SparkSession, root: str, out_dir: str | None = None,
 def advantage_study(spark: SparkSession, root: str) -> DataFrame:
     """The whole study; returns the advantage table (results are written by write_results)."""
     return study(spark, root).adv
+
+
+# The sweep's runs: (folder name, VIF threshold or None for no pruning).
+SWEEP_RUNS = (("elastic_net_vif10", VIF_THRESHOLD), ("elastic_net_no_vif", None))
+
+
+def experiment_sweep(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Run the study with collinearity pruning on and off, one result folder per run.
+
+    Both runs share the trial table; each writes its advantage table,
+    reports and metrics under `<out_dir>/<run>`.  Returns the list of
+    written outputs of all runs with the kept-feature count of each.
+    """
+    base = out_dir or scratch_path(spark, "sweep")
+    out = None
+    for name, vif in SWEEP_RUNS:
+        listing = write_results(spark, root, base, name, vif).withColumn(
+            "n_features", F.lit(len(study(spark, root, vif).kept)))
+        out = listing if out is None else out.unionByName(listing)
+    return out

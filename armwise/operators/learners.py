@@ -33,9 +33,12 @@ FOREST_PRESETS = {"state": {"numTrees": 50, "maxDepth": 10}, "trait": {"numTrees
 BOOSTED_PRESETS = {"state": {"maxDepth": 5, "stepSize": 0.05, "maxIter": 100},
                    "trait": {"maxDepth": 5, "stepSize": 0.05, "maxIter": 100}}
 
-# Search grids.  The reference's grids (trees 5-150 x depth none/5/10/20 x minimum split
-# 2/5/10 for forests; depth 3/5/7 x rate 0.01/0.05 with 1,000 rounds for boosting) are
-# available as the *_FULL grids; the default grids keep the same axes at fewer values.
+# Search grids.  The *_FULL grids are the complete published search spaces
+# (trees 5-150 x depth none/5/10/20 x minimum split 2/5/10 for forests; depth
+# 3/5/7 x rate 0.01/0.05 with 1,000 rounds for boosting); the default grids
+# keep the same axes at fewer values.  MLlib bounds rows per child rather than
+# rows per split, so a minimum split of s becomes about s/2 rows per child, and
+# "no depth limit" becomes MLlib's largest depth, 30.
 FOREST_GRID_FULL = {"numTrees": [5, 10, 25, 50, 100, 150], "maxDepth": [30, 5, 10, 20],
                     "minInstancesPerNode": [1, 2, 5]}
 FOREST_GRID = {"numTrees": [25, 50], "maxDepth": [5, 10]}

@@ -284,6 +284,28 @@ def supervised_learning_curve(spark: SparkSession, root: str, target: str = "sta
         F.avg("n_train").alias("n_train"), F.avg("n_test").alias("n_test")).orderBy("n_shots")
 
 
+# Pruning alpha the responder analysis settled on for the state forest.
+PRUNING_ALPHA = {"state": 0.13176, "trait": 0.08819}
+
+
+def prune_trees(spark: SparkSession, root: str, target: str = "state", max_depth: int = 8) -> DataFrame:
+    """Cost-complexity pruning path of a class-balanced tree on all rows, cut at the preset alpha.
+
+    The tree is grown by MLlib on the weighted rows, saved to a new folder in
+    the checkpoint folder and read back as node rows; the path and the step
+    chosen for the preset alpha come from `operators.pruning`.
+    """
+    from pyspark.ml.classification import DecisionTreeClassifier
+    from armwise.operators import pruning
+    from armwise.session import scratch_path
+    data = prepared(spark, root, target)
+    model = DecisionTreeClassifier(featuresCol="features", labelCol="label", weightCol="weight",
+                                   maxDepth=max_depth, seed=67).fit(data)
+    nodes = pruning.node_table(spark, model, scratch_path(spark, "tree"))
+    return pruning.prune_at(pruning.pruning_path(nodes), PRUNING_ALPHA[target]).withColumn(
+        "target", F.lit(target))
+
+
 def linear_shap(spark: SparkSession, root: str, target: str = "state") -> DataFrame:
     """Per held-out row and feature: scaled coefficient x (scaled value - training mean).
 

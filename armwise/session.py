@@ -33,20 +33,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by `spark.checkpoint.dir`.
 
-    The folder must be on storage every executor can reach.  When the
-    session names none and runs in local mode (a test), a fresh folder
-    under the system temporary directory is made and registered.
+    The folder must be on storage every executor can reach.  A session that
+    names none gets a folder inside its SQL warehouse, which is shared too.
     """
     sc = spark.sparkContext
-    current = sc.getConf().get("spark.checkpoint.dir", None)
+    current = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not current:
-        registered = sc.getCheckpointDir()
-        if registered:
-            return registered
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        import tempfile
-        current = tempfile.mkdtemp(prefix="armwise-ckpt-")
+        current = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)
     return current

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from armwise.llm.components import connected_components
 from armwise.llm.text_arrays import TextBlock, mix, text_blocks, windows
 from armwise.operators.joins import join_small
-from armwise.session import cut_lineage
+from armwise.session import cut_lineage, written
 
 SHINGLE, PERCENT = 5, 80
 #: Shingles in at least this share of documents take no part in signatures, and how many shingles one count holds.
@@ -156,8 +156,12 @@ def _node_table(docs: DataFrame) -> DataFrame:
     return docs.select("row", "text").mapInArrow(run, "row long, size long, node long")
 
 
-def _shared_signatures(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """(signature, node) for every signature that different sets share."""
+def _candidate_groups(docs: DataFrame, common: np.ndarray) -> DataFrame:
+    """Groups of different sets that share signatures, as (group, node, weight).
+
+    Near copies share many signatures; groups with the same members count as one.  The weight of a node in a group is
+    the group's size times the number of its signatures.
+    """
     spread = docs.sparkSession.sparkContext.broadcast(common)  # at most an average text's length / COMMON_SHARE
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,10 +177,11 @@ def _shared_signatures(docs: DataFrame, common: np.ndarray) -> DataFrame:
                                                  ["signature", "node"])
 
     signed = docs.select("text").mapInArrow(run, "signature long, node long")
-    near = Window.partitionBy("signature").orderBy("node")
-    return signed.select("signature", "node", F.lag("node").over(near).alias("last"),
-                         F.lead("node").over(near).alias("next")).where(
-        "last != node or next != node").select("signature", "node").distinct()
+    own = Window.partitionBy("signature")
+    once = signed.withColumn("last", F.lag("node").over(own.orderBy("node"))).where("last is null or last != node")
+    named = once.select("node", F.count("*").over(own).alias("members"),
+                        F.bit_xor(F.xxhash64("node")).over(own).alias("group")).where("members > 1")
+    return named.groupBy("group", "node").agg(F.sum("members").alias("weight"))
 
 
 def _similarities(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -211,28 +216,27 @@ _DISTANCE = "1 - both / every"
 
 def _links(shared: DataFrame, texts: DataFrame) -> DataFrame:
     """Links (a, b) that connect all nodes which chains of similar sets connect."""
-    sizes = shared.groupBy("signature").count()
-    central = shared.join(sizes, "signature").groupBy("node").agg(F.sum("count").alias("weight"))
-    weighted = cut_lineage(shared.join(central, "node"))
-    heads = weighted.groupBy("signature").agg(F.max(F.struct("weight", "node")).alias("head"))
-    best = weighted.join(heads, "signature").groupBy("node").agg(F.max("head").alias("head"))
+    central = shared.groupBy("node").agg(F.sum("weight").alias("weight"))
+    weighted = written(shared.select("group", "node").join(central, "node"))
+    heads = weighted.groupBy("group").agg(F.max(F.struct("weight", "node")).alias("head"))
+    best = weighted.join(heads, "group").groupBy("node").agg(F.max("head").alias("head"))
     tested = _similarities(best.select(F.col("node").alias("a"), F.col("head.node").alias("b")).where("a != b"), texts)
     links = tested.where(_LINKED).select("a", "b")
 
     # Every node lies at a known distance from its centre; a node without a link is its own centre.
     near = tested.where(_LINKED).select(F.col("a").alias("node"), F.col("b").alias("centre"), F.expr(_DISTANCE).alias("far"))
     groups = connected_components(links, "a", "b")
-    placed = cut_lineage(weighted.select("signature", "node").join(near, "node", "left").join(groups, "node", "left").select(
-        "signature", "node", F.coalesce("centre", "node").alias("centre"), F.coalesce("far", F.lit(0.0)).alias("far"),
+    placed = written(weighted.select("group", "node").join(near, "node", "left").join(groups, "node", "left").select(
+        "group", "node", F.coalesce("centre", "node").alias("centre"), F.coalesce("far", F.lit(0.0)).alias("far"),
         F.coalesce("component", "node").alias("component")))
-    mixed = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low != high").select("signature")
-    open_ = cut_lineage(placed.join(mixed, "signature"))
-    centres = open_.groupBy("signature", "centre", "component").agg(F.max("far").alias("far"))
+    mixed = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
+        "low != high").select("group")
+    open_ = written(placed.join(mixed, "group"))
+    centres = open_.groupBy("group", "centre", "component").agg(F.max("far").alias("far"))
 
     def sides(table: DataFrame, *columns: str) -> DataFrame:
-        left, right = (table.select("signature", *(F.col(c).alias(f"{c}_{s}") for c in columns)) for s in "ab")
-        return left.join(right, "signature").where("component_a < component_b")
+        left, right = (table.select("group", *(F.col(c).alias(f"{c}_{s}") for c in columns)) for s in "ab")
+        return left.join(right, "group").where("component_a < component_b")
 
     between = sides(centres, "centre", "component", "far").groupBy("centre_a", "centre_b").agg(
         F.max(F.col("far_a") + F.col("far_b")).alias("slack"))
@@ -265,9 +269,9 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     nodes = cut_lineage(docs.select("id", "row").join(sizes, "row"))
     named = nodes.where("id is not null and size > 0").groupBy("node").agg(F.min(F.struct("id", "row")).alias("first"))
 
-    shared = cut_lineage(_shared_signatures(docs.where("id is not null"), common))
+    shared = written(_candidate_groups(docs.where("id is not null"), common))
     wanted = shared.select("node").distinct().join(named, "node").select("node", F.col("first.row").alias("row"))
-    texts = cut_lineage(join_small(docs.select("row", "text"), wanted, "row").dropDuplicates(["node"]).select(
+    texts = written(join_small(docs.select("row", "text"), wanted, "row").dropDuplicates(["node"]).select(
         "node", "text"))
     groups = connected_components(_links(shared, texts), "a", "b")
     least = named.join(groups, "node", "left").select("node", F.col("first.id").alias("first"),

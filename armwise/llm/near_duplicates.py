@@ -11,8 +11,13 @@ link: sets are no more different without them.  Sets with too little left sign
 once more with all their shingles.
 
 Equal sets are one node.  In a group of near copies every node is compared with
-the group's most central one; pairs of further nodes are compared only where
-the triangle inequality of the Jaccard distance leaves a link possible.
+the group's most central one.  That connects most of them; each node outside the
+group's largest component is then held against the others, in blocks.
+
+Texts are compared only after sketches.  A sketch has some bits per shingle,
+which tell whether the number of shingles that fall on them is odd.  Each
+shingle that two sets don't share changes one bit, so sketches that differ in
+too many bits rule a link out for certain.
 """
 
 from __future__ import annotations
@@ -20,6 +25,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,8 +36,12 @@ from armwise.operators.joins import join_small
 from armwise.session import cut_lineage, written
 
 SHINGLE, PERCENT = 5, 80
+#: The largest Jaccard distance of a link, with room for rounding.
+LIMIT = 1 - PERCENT / 100 + 1e-9
 #: Shingles in at least this share of documents take no part in signatures, and how many shingles one count holds.
 COMMON_SHARE, COUNTED_SHINGLES = 0.005, 4_000_000
+#: About how many nodes of a large group one block holds.
+BLOCK = 2_000
 #: Ratio of a size band's lower to its upper end; it may not be above the threshold.
 BAND = 0.64
 
@@ -74,6 +84,22 @@ def set_names(row: np.ndarray, found: np.ndarray, rows: int) -> np.ndarray:
     return mix(_sums(row, mix(found), rows)).view(np.int64)
 
 
+def sketches(row: np.ndarray, found: np.ndarray, rows: int) -> list[bytes]:
+    """Odd-even bits of each set, a power of two in number and at least two for each shingle."""
+    size = np.bincount(row, minlength=rows)
+    bits = 1 << np.ceil(np.log2(np.maximum(2 * size, 64))).astype(np.int64)
+    ends = np.cumsum(bits)
+    place = (mix(found ^ np.uint64(1)) & (bits[row] - 1).astype(np.uint64)).astype(np.int64) + (ends - bits)[row]
+    data = np.packbits((np.bincount(place, minlength=int(bits.sum())) & 1).astype(bool)).tobytes()
+    return [data[a:b] for a, b in zip(((ends - bits) // 8).tolist(), (ends // 8).tolist(), strict=True)]
+
+
+def fewest_differences(first: bytes, second: bytes) -> int:
+    """A lower bound on the number of shingles that only one of two sets has, from their sketches."""
+    a, b = sorted((np.frombuffer(x, np.uint8) for x in (first, second)), key=len)
+    return int(np.bitwise_count(a ^ np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0)).sum())
+
+
 def _upper(band: np.ndarray) -> np.ndarray:
     return np.floor(BAND ** -(band + 1.0) + 1e-9).astype(np.int64)
 
@@ -126,7 +152,7 @@ def sign(row: np.ndarray, found: np.ndarray, rows: int, common: np.ndarray) -> t
 
 
 def _node_table(docs: DataFrame) -> DataFrame:
-    """Size and name of every document's set, and beside them (without `row`) counts of common shingles."""
+    """Size, name and sketch of every document's set, and beside them (without `row`) counts of common shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -137,14 +163,16 @@ def _node_table(docs: DataFrame) -> DataFrame:
             often = times >= max(2, COMMON_SHARE * documents)
             n = int(often.sum())
             return pa.RecordBatch.from_arrays([pa.nulls(n, pa.int64()), pa.array(times[often].astype(np.int64)),
-                                               pa.array(found[often].view(np.int64))], ["row", "size", "node"])
+                                               pa.array(found[often].view(np.int64)), pa.nulls(n, pa.binary())],
+                                              ["row", "size", "node", "sketch"])
 
         for batch in batches:
             for low, block in text_blocks(batch.column(1)):
                 row, found = shingle_sets(block)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(low, block.rows), pa.array(np.bincount(row, minlength=block.rows)),
-                     pa.array(set_names(row, found, block.rows))], ["row", "size", "node"])
+                     pa.array(set_names(row, found, block.rows)),
+                     pa.array(sketches(row, found, block.rows), pa.binary())], ["row", "size", "node", "sketch"])
                 held.append(found)
                 size, documents = size + len(found), documents + block.rows
                 if size > COUNTED_SHINGLES:
@@ -153,7 +181,7 @@ def _node_table(docs: DataFrame) -> DataFrame:
         if size:
             yield common()
 
-    return docs.select("row", "text").mapInArrow(run, "row long, size long, node long")
+    return docs.select("row", "text").mapInArrow(run, "row long, size long, node long, sketch binary")
 
 
 def _candidate_groups(docs: DataFrame, common: np.ndarray) -> DataFrame:
@@ -184,8 +212,29 @@ def _candidate_groups(docs: DataFrame, common: np.ndarray) -> DataFrame:
     return named.groupBy("group", "node").agg(F.sum("members").alias("weight"))
 
 
-def _similarities(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Shared and all shingles of each pair of nodes (a, b), counted on the whole texts."""
+def _possible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs (a, b, and any other columns) with `least`, the least Jaccard distance that their sketches allow."""
+
+    @F.pandas_udf("double")
+    def least(first: pd.Series, second: pd.Series, sizes: pd.Series) -> pd.Series:
+        apart = np.array([fewest_differences(a, b) for a, b in zip(first, second, strict=True)])
+        return pd.Series(2 * apart / np.maximum(sizes.to_numpy() + apart, 1))
+
+    for side in "ab":
+        pairs = pairs.join(nodes.select(*(F.col(c).alias(f"{c}_{side}") for c in ("size", "sketch")),
+                                        F.col("node").alias(side)), side)
+    smaller = 1 - F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
+    return pairs.withColumn("least", F.greatest(
+        smaller, least("sketch_a", "sketch_b", F.col("size_a") + F.col("size_b")))).drop(
+        "size_a", "size_b", "sketch_a", "sketch_b")
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs (a, b) that are similar, with their Jaccard distance `far`, counted on the whole texts."""
+    pairs = cut_lineage(pairs.where(F.col("least") <= LIMIT).select("a", "b").distinct())
+    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(
+        nodes.select("node", "row"), "node")
+    texts = written(join_small(docs.select("row", "text"), wanted, "row").dropDuplicates(["node"]).select("node", "text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -201,56 +250,82 @@ def _similarities(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 (row, first), (other, second) = sets
                 both = np.bincount(row[np.isin(first, second)], minlength=batch.num_rows)
                 every = np.bincount(np.concatenate([row, other]), minlength=batch.num_rows) - both
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(both), pa.array(every)],
-                                                 ["a", "b", "both", "every"])
+                near = pa.array(100 * both >= PERCENT * every)
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(1 - both / every)],
+                                                 ["a", "b", "far"]).filter(near)
 
     first = texts.select(F.col("node").alias("a"), F.col("text").alias("first"))
     second = texts.select(F.col("node").alias("b"), F.col("text").alias("second"))
     return cut_lineage(pairs.join(first, "a").join(second, "b").select("a", "b", "first", "second").mapInArrow(
-        run, "a long, b long, both long, every long"))
-
-
-_LINKED = f"both * 100 >= every * {PERCENT}"
-_DISTANCE = "1 - both / every"
+        run, "a long, b long, far double"))
 
 
-def _links(shared: DataFrame, texts: DataFrame) -> DataFrame:
+def _links(shared: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Links (a, b) that connect all nodes which chains of similar sets connect."""
     central = shared.groupBy("node").agg(F.sum("weight").alias("weight"))
     weighted = written(shared.select("group", "node").join(central, "node"))
     heads = weighted.groupBy("group").agg(F.max(F.struct("weight", "node")).alias("head"))
     best = weighted.join(heads, "group").groupBy("node").agg(F.max("head").alias("head"))
-    tested = _similarities(best.select(F.col("node").alias("a"), F.col("head.node").alias("b")).where("a != b"), texts)
-    links = tested.where(_LINKED).select("a", "b")
-
-    # Every node lies at a known distance from its centre; a node without a link is its own centre.
-    near = tested.where(_LINKED).select(F.col("a").alias("node"), F.col("b").alias("centre"), F.expr(_DISTANCE).alias("far"))
-    groups = connected_components(links, "a", "b")
-    placed = written(weighted.select("group", "node").join(near, "node", "left").join(groups, "node", "left").select(
-        "group", "node", F.coalesce("centre", "node").alias("centre"), F.coalesce("far", F.lit(0.0)).alias("far"),
-        F.coalesce("component", "node").alias("component")))
-    mixed = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low != high").select("group")
-    open_ = written(placed.join(mixed, "group"))
-    centres = open_.groupBy("group", "centre", "component").agg(F.max("far").alias("far"))
-
-    def sides(table: DataFrame, *columns: str) -> DataFrame:
-        left, right = (table.select("group", *(F.col(c).alias(f"{c}_{s}") for c in columns)) for s in "ab")
-        return left.join(right, "group").where("component_a < component_b")
-
-    between = sides(centres, "centre", "component", "far").groupBy("centre_a", "centre_b").agg(
-        F.max(F.col("far_a") + F.col("far_b")).alias("slack"))
-    apart = _similarities(between.select(F.col("centre_a").alias("a"), F.col("centre_b").alias("b")), texts)
-    # A distance above the threshold by more than both nodes' distances from their centres rules a link out.
-    limit = 1 - PERCENT / 100 + 1e-9
-    measured = apart.select(F.col("a").alias("centre_a"), F.col("b").alias("centre_b"), F.expr(_DISTANCE).alias("distance"))
-    doubtful = between.join(measured, ["centre_a", "centre_b"]).where(
-        (F.col("slack") > 0) & (F.col("distance") - F.col("slack") <= limit))
-    rest = sides(open_, "node", "centre", "component", "far").join(doubtful, ["centre_a", "centre_b"]).where(
-        F.col("distance") - F.col("far_a") - F.col("far_b") <= limit).select(
-        F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-    return links.union(apart.where(_LINKED).select("a", "b")).union(
-        _similarities(rest, texts).where(_LINKED).select("a", "b"))
+    stars = best.select(F.col("node").alias("a"), F.col("head.node").alias("b")).where("a != b")
+    near = _linked(_possible(stars, nodes), docs, nodes)
+
+    placed = written(weighted.select("group", "node").join(connected_components(near, "a", "b"), "node", "left").select(
+        "group", "node", F.coalesce("component", "node").alias("component")))
+    parts = placed.groupBy("group", "component").count().groupBy("group").agg(
+        F.max(F.struct("count", "component")).alias("most"), F.sum("count").alias("n"), F.count("*").alias("parts"))
+    mixed = placed.join(parts.where("parts > 1"), "group").join(nodes.select("node", "size", "sketch"), "node").select(
+        "group", "node", "component", "size", "sketch", (F.col("component") != F.col("most.component")).alias("minor"),
+        F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    # Every node has a block; those of smaller components visit all blocks of their group.
+    home = mixed.withColumn("block", F.pmod(F.hash("node"), "blocks")).withColumn("own", F.lit(True))
+    visits = mixed.where("minor").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn(
+        "own", F.lit(False))
+    met = home.union(visits).select(
+        F.xxhash64("group", "block").alias("place"), "own", "node", "component", "size", "sketch")
+    pairs = met.repartition("place").sortWithinPartitions("place").mapInArrow(_close_pairs, "a long, b long")
+    return near.union(_linked(pairs.withColumn("least", F.lit(0.0)), docs, nodes)).select("a", "b")
+
+
+def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of visiting and own nodes of a place that may be similar by their sketches; rows come sorted by place."""
+    held: list[pa.RecordBatch] = []
+
+    def pairs(table: pa.Table) -> pa.RecordBatch:
+        place, own, node, component, size = (table.column(i).to_numpy() for i in range(5))
+        sketch = table.column(5).to_pylist()
+        ends = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1], [True]]))
+        found = [(np.zeros(0, np.int64),) * 2]
+        for low, high in zip(ends[:-1], ends[1:], strict=True):
+            at = np.arange(low, high)
+            length = np.array([len(x) for x in sketch[low:high]])
+            for a in np.unique(length):
+                for b in np.unique(length):
+                    first, second = at[(length == a) & ~own[at]], at[(length == b) & own[at]]
+                    left, right = (np.bitwise_xor.reduce(np.frombuffer(
+                        b"".join(sketch[i] for i in side), np.uint64).reshape(
+                        len(side), width // min(a, b), min(a, b) // 8), axis=1) for side, width in ((first, a), (second, b)))
+                    for i in range(0, len(first), 128):
+                        mine = first[i:i + 128]
+                        apart = np.bitwise_count(left[i:i + 128, None] ^ right[None]).sum(-1, dtype=np.int64)
+                        total = size[mine][:, None] + size[second][None]
+                        close = (apart * (100 + PERCENT) <= total * (100 - PERCENT)) & (
+                            component[mine][:, None] != component[second][None])
+                        x, y = np.nonzero(close)
+                        found.append((node[mine[x]], node[second[y]]))
+        one, other = (np.concatenate(x) for x in zip(*found, strict=True))
+        return pa.RecordBatch.from_arrays([pa.array(np.minimum(one, other)), pa.array(np.maximum(one, other))], ["a", "b"])
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        place = batch.column(0).to_numpy()
+        last = int(np.searchsorted(place, place[-1]))
+        if last or (held and held[-1].column(0)[0].as_py() != place[0]):
+            yield pairs(pa.Table.from_batches([*held, batch.slice(0, last)]))
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield pairs(pa.Table.from_batches(held))
 
 
 def similar_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -261,19 +336,18 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     docs = docs.select(F.col(id_column).alias("id"), whole.alias("text"), F.xxhash64(id_column, whole).alias("row"))
-    table = cut_lineage(_node_table(docs))
+    table = written(_node_table(docs))
     documents = docs.count()
     common = table.where("row is null").groupBy("node").agg(F.sum("size").alias("n")).where(
         F.col("n") >= COMMON_SHARE * documents).select("node").toArrow()["node"].to_numpy().view(np.uint64)
     sizes = table.where("row is not null").dropDuplicates(["row"])
-    nodes = cut_lineage(docs.select("id", "row").join(sizes, "row"))
+    nodes = cut_lineage(docs.select("id", "row").join(sizes.drop("sketch"), "row"))
     named = nodes.where("id is not null and size > 0").groupBy("node").agg(F.min(F.struct("id", "row")).alias("first"))
 
     shared = written(_candidate_groups(docs.where("id is not null"), common))
-    wanted = shared.select("node").distinct().join(named, "node").select("node", F.col("first.row").alias("row"))
-    texts = written(join_small(docs.select("row", "text"), wanted, "row").dropDuplicates(["node"]).select(
-        "node", "text"))
-    groups = connected_components(_links(shared, texts), "a", "b")
+    known = written(named.join(sizes.dropDuplicates(["node"]).select("node", "size", "sketch"), "node").select(
+        "node", F.col("first.row").alias("row"), "size", "sketch"))
+    groups = connected_components(_links(shared, docs.select("row", "text"), known), "a", "b")
     least = named.join(groups, "node", "left").select("node", F.col("first.id").alias("first"),
                                                       F.coalesce("component", "node").alias("component"))
     low = least.groupBy("component").agg(F.min("first").alias("low"))

@@ -65,7 +65,8 @@ def _partial_moments(group_cols: list[str], cols: list[str]):
                 continue
             for key, part in pdf.groupby(group_cols, sort=False):
                 x = part[cols].to_numpy(dtype=float)
-                mean = x.mean(axis=0)
+                # A constant column's own value, as its rounded mean would leave a tiny variance.
+                mean = np.where(x.min(axis=0) == x.max(axis=0), x[0], x.mean(axis=0))
                 d = x - mean
                 m = Moments(len(x), mean, d.T @ d / len(x))
                 key = key if isinstance(key, tuple) else (key,)

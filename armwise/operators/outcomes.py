@@ -159,10 +159,12 @@ def responder_labels(visits: DataFrame, threshold: float = 7.0) -> DataFrame:
 
 
 def arm_change_means(changes: DataFrame, threshold: float = 7.0) -> DataFrame:
-    """Per arm and score: count, mean and sample deviation of change, responder share."""
-    rows = changes.where(F.col("change").isNotNull())
-    return rows.groupBy("arm", "score").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("change").alias("mean_change"),
+    """Per arm and score: count, mean and sample deviation of change, responder share.
+
+    Null changes count for nothing, but an arm and score that has no others keeps its row.
+    """
+    return changes.groupBy("arm", "score").agg(
+        F.count("change").alias("n"), F.avg("change").alias("mean_change"),
         F.stddev_samp("change").alias("sd_change"),
         F.avg((F.col("change") <= -threshold).cast("double")).alias("responder_share"))
 

@@ -28,7 +28,12 @@ def leave_fold_out_moments(long: DataFrame, fold_col: str = "fold") -> DataFrame
     vals = long.where(F.col("value").isNotNull())
     per = vals.groupBy(fold_col, "feature").agg(
         F.count(F.lit(1)).cast("double").alias("nf"), F.avg("value").alias("mf"),
-        (F.var_pop("value") * F.count(F.lit(1))).alias("m2f"))
+        (F.var_pop("value") * F.count(F.lit(1))).alias("m2f"), F.min("value").alias("lo"), F.max("value").alias("hi"))
+    # A column that is constant over the other folds has exactly that mean, and no scale.
+    held = per.select(F.col(fold_col).alias("_held"), "feature")
+    flat = held.join(per, "feature").where(F.col("_held") != F.col(fold_col)).groupBy(
+        F.col("_held").alias(fold_col), "feature").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).where("lo = hi")
+    per = per.drop("lo", "hi").join(flat.select(fold_col, "feature", F.col("lo").alias("flat")), [fold_col, "feature"], "left")
     tot = vals.groupBy("feature").agg(
         F.count(F.lit(1)).cast("double").alias("n"), F.avg("value").alias("mt"),
         (F.var_pop("value") * F.count(F.lit(1))).alias("m2t"))
@@ -38,8 +43,8 @@ def leave_fold_out_moments(long: DataFrame, fold_col: str = "fold") -> DataFrame
     delta = F.col("mf") - m_o
     m2_o = F.col("m2t") - F.col("m2f") - delta * delta * n_o * F.col("nf") / F.col("n")
     sd = F.sqrt(F.greatest(m2_o / n_o, F.lit(0.0)))
-    return j.where(n_o > 0).select(fold_col, "feature", m_o.alias("m"),
-                                   F.when(sd > 1e-12, sd).otherwise(F.lit(1.0)).alias("s"))
+    scale = F.when(F.col("flat").isNull() & (sd > 0), sd).otherwise(F.lit(1.0))
+    return j.where(n_o > 0).select(fold_col, "feature", F.coalesce("flat", m_o).alias("m"), scale.alias("s"))
 
 
 def fold_standardize(long: DataFrame, fold_col: str = "fold") -> DataFrame:

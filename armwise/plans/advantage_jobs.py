@@ -8,7 +8,6 @@ results instead of refitting, and a lost executor recomputes from there.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +33,6 @@ class Study:
     adv: DataFrame
 
 
-_STUDIES: dict[tuple, Study] = {}
-
-
 def _tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     names = ("answers", "scale_items", "visits", "rosters", "visit_schedule", "profiles")
     return {n: read_table(spark, root, n) for n in names}
@@ -52,9 +48,6 @@ def study(spark: SparkSession, root: str, vif_threshold: float | None = VIF_THRE
           candidates: tuple[dict, ...] | None = None) -> Study:
     """Build, prune, search, fit and predict; memoized per session and inputs."""
     cands = list(candidates) if candidates else linear.enet_candidates()
-    key = (spark.sparkContext.applicationId, root, vif_threshold, json.dumps(cands))
-    if key in _STUDIES:
-        return _STUDIES[key]
     table, features = trial(spark, root)
     table = cut_lineage(table)
     model_cols = [*EXEMPT, *features]
@@ -67,9 +60,7 @@ def study(spark: SparkSession, root: str, vif_threshold: float | None = VIF_THRE
     outer = cut_lineage(outer)
     fit = advantage.fit_advantage(table, kept, cands, outer, inner)
     adv = cut_lineage(advantage.advantage_table(table, outer, fit))
-    result = Study(table, features, kept, pruning, outer, fit, adv)
-    _STUDIES[key] = result
-    return result
+    return Study(table, features, kept, pruning, outer, fit, adv)
 
 
 def build_trial_table(spark: SparkSession, root: str) -> DataFrame:
@@ -138,8 +129,11 @@ def write_results(spark: SparkSession, root: str, out_dir: str | None = None,
 
     `out_dir` defaults to a new folder inside the checkpoint folder.
     """
-    s = study(spark, root, vif_threshold)
-    base = (out_dir or scratch_path(spark, "results")).rstrip("/") + "/" + run_name
+    return _write_study(study(spark, root, vif_threshold), out_dir or scratch_path(spark, "results"), run_name)
+
+
+def _write_study(s: Study, out_dir: str, run_name: str) -> DataFrame:
+    spark, base = s.adv.sparkSession, f"{out_dir.rstrip('/')}/{run_name}"
     outputs = {
         "advantage": s.adv,
         "fit_report": advantage.fit_report(s.adv, s.fit),
@@ -169,14 +163,14 @@ SWEEP_RUNS = (("elastic_net_vif10", VIF_THRESHOLD), ("elastic_net_no_vif", None)
 def experiment_sweep(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Run the study with collinearity pruning on and off, one result folder per run.
 
-    Both runs share the trial table; each writes its advantage table,
-    reports and metrics under `<out_dir>/<run>`.  Returns the list of
-    written outputs of all runs with the kept-feature count of each.
+    Each run writes its advantage table, reports and metrics under
+    `<out_dir>/<run>`.  Returns the list of written outputs of all runs with
+    the kept-feature count of each.
     """
     base = out_dir or scratch_path(spark, "sweep")
     out = None
     for name, vif in SWEEP_RUNS:
-        listing = write_results(spark, root, base, name, vif).withColumn(
-            "n_features", F.lit(len(study(spark, root, vif).kept)))
+        s = study(spark, root, vif)
+        listing = _write_study(s, base, name).withColumn("n_features", F.lit(len(s.kept)))
         out = listing if out is None else out.unionByName(listing)
     return out

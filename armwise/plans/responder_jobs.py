@@ -42,19 +42,12 @@ def _preset(kind: str, target: str, weighted: bool = True):
     return est.copy({est.getParam(n): v for n, v in PRESETS[kind][target].items()})
 
 
-_SEARCHES: dict[tuple, DataFrame] = {}
-
-
 def _search(spark: SparkSession, root: str, kind: str, target: str = "state") -> DataFrame:
-    key = (spark.sparkContext.applicationId, root, kind, target)
-    if key in _SEARCHES:
-        return _SEARCHES[key]
     data = prepared(spark, root, target)
     _, rows = learners.grid_search(data, learners.make_estimator(kind), GRIDS[kind], "classification")
-    _SEARCHES[key] = spark.createDataFrame([(kind, target, *r) for r in rows],
+    return spark.createDataFrame([(kind, target, *r) for r in rows],
                                            "model string, target string, candidate int, params string, "
                                            "mean_auc double, best boolean")
-    return _SEARCHES[key]
 
 
 def forest_classifier_search(spark: SparkSession, root: str) -> DataFrame:
@@ -77,31 +70,23 @@ def grid_search(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-# Fold fits shared by the held-out reports, per session, folder, model and target.
-_FOLD_FITS: dict[tuple, tuple[DataFrame, list]] = {}
-
-
 def fold_fits(spark: SparkSession, root: str, kind: str, target: str = "state") -> tuple[DataFrame, list]:
     """Held-out predictions of every row and each fold model's feature importances.
 
-    Each fold's preset model is fitted once on the other folds; the held-out
-    predictions are written to the checkpoint folder, so the prediction,
-    calibration, AUC and importance reports all read the same fits.
+    Each fold's preset model is fitted once on the other folds, and the held-out
+    predictions are written to the checkpoint folder.
     """
-    key = (spark.sparkContext.applicationId, root, kind, target)
-    if key not in _FOLD_FITS:
-        data = prepared(spark, root, target)
-        models = learners.fold_models(data, _preset(kind, target))
-        parts = [m.transform(data.where(F.col("fold") == f)) for f, m in enumerate(models)]
-        preds = parts[0]
-        for p in parts[1:]:
-            preds = preds.unionByName(p)
-        preds = cut_lineage(preds.select(
-            F.lit(kind).alias("model"), F.lit(target).alias("target"), "row_no", "fold",
-            F.col("label").cast("int").alias("label"), vector_to_array("probability")[1].alias("prob"),
-            F.col("prediction").cast("int").alias("predicted")))
-        _FOLD_FITS[key] = (preds, [m.featureImportances.toArray() for m in models])
-    return _FOLD_FITS[key]
+    data = prepared(spark, root, target)
+    models = learners.fold_models(data, _preset(kind, target))
+    parts = [m.transform(data.where(F.col("fold") == f)) for f, m in enumerate(models)]
+    preds = parts[0]
+    for p in parts[1:]:
+        preds = preds.unionByName(p)
+    preds = cut_lineage(preds.select(
+        F.lit(kind).alias("model"), F.lit(target).alias("target"), "row_no", "fold",
+        F.col("label").cast("int").alias("label"), vector_to_array("probability")[1].alias("prob"),
+        F.col("prediction").cast("int").alias("predicted")))
+    return preds, [m.featureImportances.toArray() for m in models]
 
 
 def _held_out(spark: SparkSession, root: str, kind: str, target: str) -> DataFrame:
@@ -172,17 +157,11 @@ def batch_score(spark: SparkSession, root: str, target: str = "state") -> DataFr
         F.col("prediction").cast("int").alias("predicted"), vector_to_array("probability")[1].alias("prob"))
 
 
-_NESTED: dict[tuple, DataFrame] = {}
-
-
 def responder_nested_cv(spark: SparkSession, root: str, target: str = "state", inner_k: int = 3) -> DataFrame:
     """Nested search: inner stratified folds choose a candidate within each outer training set.
 
     Returns per model and outer fold the winner's held-out AUC and params.
     """
-    key = (spark.sparkContext.applicationId, root, target, inner_k)
-    if key in _NESTED:
-        return _NESTED[key]
     outer = prepared(spark, root, target, seed=OUTER_SEED).withColumnRenamed("fold", "outer")
 
     def one(kind: str, o: int) -> tuple:
@@ -198,9 +177,8 @@ def responder_nested_cv(spark: SparkSession, root: str, target: str = "state", i
 
     rows = learners.in_parallel([lambda kind=kind, o=o: one(kind, o)
                                  for kind in ("forest", "boosted") for o in range(N_FOLDS)])
-    _NESTED[key] = spark.createDataFrame(rows, "model string, target string, outer_fold int, candidate int, "
+    return spark.createDataFrame(rows, "model string, target string, outer_fold int, candidate int, "
                                                "params string, inner_auc double, outer_auc double")
-    return _NESTED[key]
 
 
 def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:

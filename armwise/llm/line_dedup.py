@@ -104,7 +104,8 @@ def remove_shared_lines(docs: DataFrame, id_column: str = "doc_id", text: str =
         drops.withColumnRenamed("row", "_row").hint("shuffle_hash"), "_row", "left")
     none = F.col("_drops").isNull()
     return joined.select(
-        *(F.when(none, whole).otherwise(kept).alias(c) if c == text else F.col(c) for c in docs.columns),
+        *(F.when(none, whole).otherwise(kept).alias(c) if c == text else F.col(c) for c in docs.columns
+          if c not in ("n_lines", "n_dropped")),
         F.size(lines).cast("long").alias("n_lines"),
         F.when(none, 0).otherwise(F.size("_drops")).cast("long").alias("n_dropped"))
 

@@ -95,8 +95,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
                                     places(F.col("words"), x).alias("at"))), lambda x: F.size(x["at"]) > 0).alias("hits"))
     covered = F.flatten(F.transform("hits", lambda x: F.flatten(F.transform(
         x["at"], lambda i: F.sequence(i, i + x["length"] - 1)))))
-    hits = hits.select("row", F.size(F.array_distinct(covered)).cast("long").alias("n_hit"),
-                       F.array_sort(F.array_distinct(F.transform("hits", lambda x: x["item"]))).alias("items"))
+    # Written down, as a caller's filter on the hits would otherwise be pushed into the comparison of every window.
+    hits = cut_lineage(hits.select(
+        "row", F.size(F.array_distinct(covered)).cast("long").alias("n_hit"),
+        F.array_sort(F.array_distinct(F.transform("hits", lambda x: x["item"]))).alias("items")))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return marked.drop("marks").join(hits, "row", "left").select(
         F.col("id").alias(id_column), "row", "n_words", n_hit.alias("n_hit"),

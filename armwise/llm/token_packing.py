@@ -13,6 +13,7 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,8 @@ BLOCK_BYTES = 4 << 20
 SEARCH_NODES = 500
 #: Fillings tried around one piece before the search turns back.
 FILLINGS = 4
+#: Room that may stay empty behind one or two pieces before other fillings are tried.
+NEARLY = 8
 _RANK_BITS = 44
 
 #: How a byte-level tokenizer splits text before it merges bytes.
@@ -144,35 +147,53 @@ def token_pieces(docs: DataFrame, ranks: str, capacity: int = CAPACITY, id_colum
         run, f"id {kind}, piece int, start long, length long, ids binary").withColumnRenamed("id", id_column)
 
 
+def _closings(left: np.ndarray, room: int) -> Iterator[list[int]]:
+    """One or two pieces that fill `room` but for at most NEARLY tokens, least waste first."""
+    have = left[:room + 1] > 0
+    have[0] = False
+    for goal in range(room, max(room - NEARLY, 1) - 1, -1):
+        if have[goal]:
+            yield [goal]
+        pair = np.flatnonzero(have[:goal + 1] & have[goal::-1])
+        for a in pair[(2 * pair > goal) | ((2 * pair == goal) & (left[pair] > 1))][::-1]:
+            yield [int(a), goal - int(a)]
+
+
+def _best_fit(left: np.ndarray, room: int) -> list[int]:
+    """One filling of `room`: the longest pieces that fit, until one or two more nearly fill it."""
+    left, filling = left[:room + 1].copy(), []
+    left[0] = 0
+    while (lengths := np.flatnonzero(left[:room + 1])).size:
+        longest = int(lengths[-1])
+        # No two pieces reach the end from here, so many short ones are taken at once.
+        far = room - NEARLY - 2 * longest
+        if far <= 0 and (closing := next(_closings(left, room), None)):
+            return filling + closing
+        times = min(int(left[longest]), max(1, -(-far // longest)))
+        filling += [longest] * times
+        left[longest] -= times
+        room -= longest * times
+    return filling
+
+
 def _fillings(left: np.ndarray, room: int) -> Iterator[list[int]]:
     """Fillings of `room` that no other one dominates, least waste first.
 
     A single piece that fits exactly dominates all; otherwise no piece of a filling can be swapped for a longer one.
     """
-    have = left[:room + 1] > 0
-    have[0] = False
-    if not have.any():
+    lengths = np.flatnonzero(left[1:room + 1]) + 1
+    if not lengths.size:
         yield []
         return
     given = 0
-    lengths = np.flatnonzero(have)
-    for waste in range(0, room - int(lengths[0]) + 1):
-        goal = room - waste
-        if have[goal]:
-            yield [goal]
-            if waste == 0:
-                return
-            given += 1
-        pair = np.flatnonzero(have[:goal + 1] & have[goal::-1])
-        pair = pair[(2 * pair > goal) | ((2 * pair == goal) & (left[pair] > 1))]
-        for a in pair[::-1][:FILLINGS - given]:
-            yield [int(a), goal - int(a)]
-            given += 1
-        if given >= FILLINGS or waste >= 8:
-            break
+    for filling in islice(_closings(left, room), FILLINGS):
+        yield filling
+        if filling == [room]:
+            return
+        given += 1
     for a in lengths[::-1][:max(1, FILLINGS - given)]:
         left[a] -= 1
-        rest = next(_fillings(left, room - int(a)))
+        rest = _best_fit(left, room - int(a))
         left[a] += 1
         yield [int(a), *rest]
 

@@ -155,6 +155,17 @@ def test_plans_reach_the_fewest_sequences_where_best_fit_does_not():
         assert sum(times for _, times in plan) == fewest(sorted(items, reverse=True), 12)
 
 
+def test_plans_hold_thousands_of_tiny_pieces():
+    counts = {1: 9_000, 2: 700, 3: 1, 1_500: 2, 2_048: 1}
+    plan = token_packing.plan_sequences(counts)
+    placed = collections.Counter()
+    for filling, times in plan:
+        assert sum(filling) <= 2_048
+        placed.update({length: times * n for length, n in collections.Counter(filling).items()})
+    assert placed == counts
+    assert sum(times for _, times in plan) == -(-sum(length * n for length, n in counts.items()) // 2_048)
+
+
 def test_shards_are_even_and_their_places_gapless(docs, rows, empty, tmp_path):
     got = sharding.assign(docs.where("length(text) < 3000 or text is null"), f"{tmp_path}/map", shards=4).collect()
     sizes = collections.Counter()

@@ -1,8 +1,8 @@
 """Jobs over the trial's questionnaire, roster and visit tables.
 
 Each job takes a SparkSession and the folder holding the tables, and returns
-a lazy DataFrame with a fixed schema.  Jobs marked as writing also have a
-`write_*` companion in `armwise.sources.files`.
+a DataFrame with a fixed schema.  Jobs that write a table put it into the
+checkpoint folder and return it as read from there.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from armwise.functions.stats import t_two_sided_p
 from armwise.operators import cohort, outcomes, questionnaire
 from armwise.operators.gram import ols
+from armwise.session import written
 from armwise.sources.tables import read_table
 
 
@@ -27,24 +28,29 @@ def _trial_visits(spark: SparkSession, root: str) -> DataFrame:
 
 # questionnaire answers -------------------------------------------------------
 
-def answers_item_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Scored items of each subject's latest submission per form."""
+def _item_scores(spark: SparkSession, root: str) -> DataFrame:
     return questionnaire.item_scores(_t(spark, root, "answers"), _t(spark, root, "scale_items"))
 
 
+def answers_item_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Scored items of each subject's latest submission per form, written as a table."""
+    return written(_item_scores(spark, root), "answers_item_scores")
+
+
 def normalize_item_headers(spark: SparkSession, root: str) -> DataFrame:
     """Raw header -> canonical item code, with distinct row counts."""
     return questionnaire.normalize_headers(_t(spark, root, "answers"))
 
 
 def answers_unscorable(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine of item cells whose answer is null or matches no label."""
-    return questionnaire.unscorable_cells(_t(spark, root, "answers"), _t(spark, root, "scale_items"))
+    """Quarantine of item cells whose answer is null or matches no label, written as a table."""
+    cells = questionnaire.unscorable_cells(_t(spark, root, "answers"), _t(spark, root, "scale_items"))
+    return written(cells, "answers_unscorable")
 
 
 def baseline_scale_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per subject and scale: count, mean and sum of scored items."""
-    return questionnaire.scale_totals(answers_item_scores(spark, root))
+    return questionnaire.scale_totals(_item_scores(spark, root))
 
 
 def submission_completeness(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +70,7 @@ def label_feature_names(spark: SparkSession, root: str) -> DataFrame:
 
 def serialize_subject_rows(spark: SparkSession, root: str) -> DataFrame:
     """Each subject's latest answers as `question: answer` lines."""
-    scored = answers_item_scores(spark, root)
+    scored = _item_scores(spark, root)
     labels = label_feature_names(spark, root)
     return questionnaire.serialize_subjects(scored, labels)
 

@@ -61,8 +61,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def written(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a large `df` by writing it to the checkpoint folder as a compressed table."""
-    path = scratch_path(df.sparkSession, "table")
+def written(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write `df` to a new folder `name-...` in the checkpoint folder as a compressed table, and read that.
+
+    This also cuts the lineage of a large `df`.
+    """
+    path = scratch_path(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

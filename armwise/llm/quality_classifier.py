@@ -100,23 +100,34 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: s
     """
     known = labels.where(F.col(label).isin(0, 1)).select(id_column, F.col(label).cast("int").alias("label"))
     chosen = known.dropna().dropDuplicates([id_column]).orderBy(F.xxhash64(id_column), id_column).limit(sample)
-    rows = docs.select(id_column, text).join(chosen, id_column).select("label", text, F.xxhash64(id_column, text).alias("place"))
+    # The sample's ids are bounded, so no document without a label in it is moved.
+    rows = docs.select(id_column, text).join(F.broadcast(chosen), id_column).select(
+        "label", text, F.xxhash64(id_column, text).alias("place"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples = []
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            label, place = batch.column(0).to_numpy(), batch.column(2).to_numpy()
             for low, block in text_blocks(batch.column(1)):
                 row, slot, value = features(block)
-                ends = np.searchsorted(row, np.arange(block.rows + 1))
-                examples += [(place[low + i], slot[a:b].astype(np.int32), value[a:b].astype(np.float32), label[low + i])
-                             for i, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True))]
-        found = _learn([x[1:] for x in sorted(examples, key=lambda x: x[0])])
-        slot = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(slot, pa.int32()), pa.array(found[slot])], ["slot", "weight"])
-
-    # The sample is bounded, so one task can learn from it.
-    found = rows.coalesce(1).mapInArrow(run, "slot int, weight float").toArrow()
+                ends = pa.array(np.searchsorted(row, np.arange(block.rows + 1)), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(low, block.rows), batch.column(2).slice(low, block.rows),
+                     pa.ListArray.from_arrays(ends, pa.array(slot, pa.int32())),
+                     pa.ListArray.from_arrays(ends, pa.array(value, pa.float32()))],
+                    ["label", "place", "slots", "amounts"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
+        for batch in batches:
+            label, place = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            found += [(place[i], np.array(batch.column(2)[i].values), np.array(batch.column(3)[i].values), label[i])
+                      for i in range(batch.num_rows)]
+        weights = _learn([x[1:] for x in sorted(found, key=lambda x: x[0])])
+        slot = np.flatnonzero(weights)
+        yield pa.RecordBatch.from_arrays([pa.array(slot, pa.int32()), pa.array(weights[slot])], ["slot", "weight"])
+
+    # One task learns from the sample's features, which all tasks have made.
+    made = rows.mapInArrow(examples, "label int, place long, slots array<int>, amounts array<float>")
+    found = made.repartition(1).mapInArrow(run, "slot int, weight float").toArrow()
     return found["slot"].to_numpy(), found["weight"].to_numpy()
 
 

@@ -15,10 +15,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.ml.tuning import ParamGridBuilder
@@ -33,9 +33,8 @@ FOREST_PRESETS = {"state": {"numTrees": 50, "maxDepth": 10}, "trait": {"numTrees
 BOOSTED_PRESETS = {"state": {"maxDepth": 5, "stepSize": 0.05, "maxIter": 100},
                    "trait": {"maxDepth": 5, "stepSize": 0.05, "maxIter": 100}}
 
-# Search grids.  The *_FULL grids are the complete published search spaces
-# (trees 5-150 x depth none/5/10/20 x minimum split 2/5/10 for forests; depth
-# 3/5/7 x rate 0.01/0.05 with 1,000 rounds for boosting); the default grids
+# Search grids.  The *_FULL grids hold every value worth a long search, except
+# that MLlib's boosting has no gamma, L1 or L2 penalty to tune; the default grids
 # keep the same axes at fewer values.  MLlib bounds rows per child rather than
 # rows per split, so a minimum split of s becomes about s/2 rows per child, and
 # "no depth limit" becomes MLlib's largest depth, 30.
@@ -73,6 +72,20 @@ def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> D
     return VectorAssembler(inputCols=list(features), outputCol=out).transform(complete_rows(df, features))
 
 
+def on_features(est: Estimator, features: Sequence[str], scaled: bool = False) -> Pipeline:
+    """`est` behind the steps that make its feature vector, all fitted on the training rows alone.
+
+    A missing feature takes the mean of the training rows, so every row gets a prediction.  With `scaled`, features
+    are standardized too, which trees don't need.  Training rows must hold at least one value of every feature.
+    """
+    filled = [f"{c}_filled" for c in features]
+    steps = [Imputer(inputCols=list(features), outputCols=filled),
+             VectorAssembler(inputCols=filled, outputCol="unscaled" if scaled else "features")]
+    if scaled:
+        steps.append(StandardScaler(inputCol="unscaled", outputCol="features", withMean=True))
+    return Pipeline(stages=[*steps, est])
+
+
 def with_balanced_weights(df: DataFrame, label: str, weight: str = "weight") -> DataFrame:
     """Add rows / (classes x rows of the row's class) from one small class-count aggregate."""
     w = Window.partitionBy()
@@ -101,32 +114,38 @@ def make_estimator(kind: str, label: str = "label", weight: str | None = "weight
 
 
 def param_maps(est: Estimator, grid: dict) -> list:
+    """All combinations of `grid` as parameters of `est`, or of the last step of a pipeline."""
+    learner = est.getStages()[-1] if isinstance(est, Pipeline) else est
     builder = ParamGridBuilder()
     for name, values in grid.items():
-        builder = builder.addGrid(est.getParam(name), list(values))
+        builder = builder.addGrid(learner.getParam(name), list(values))
     return builder.build()
 
 
-def evaluator(task: str, label: str = "label"):
-    if task == "classification":
+def evaluator(task: str, label: str = "label", score: str = "auc"):
+    """Scores classifiers by exact `auc`, by `f1` of class 1 or by `accuracy`, and regressors by RMSE."""
+    if task != "classification":
+        return RegressionEvaluator(labelCol=label, predictionCol="prediction", metricName="rmse")
+    if score == "auc":
         return BinaryClassificationEvaluator(labelCol=label, rawPredictionCol="rawPrediction",
                                              metricName="areaUnderROC", numBins=0)
-    return RegressionEvaluator(labelCol=label, predictionCol="prediction", metricName="rmse")
+    name = {"f1": "fMeasureByLabel", "accuracy": "accuracy"}[score]
+    return MulticlassClassificationEvaluator(labelCol=label, metricName=name, metricLabel=1.0)
 
 
 def grid_search(df: DataFrame, est: Estimator, grid: dict, task: str, fold_col: str = "fold",
-                label: str = "label", threads: int = FIT_THREADS):
+                label: str = "label", threads: int = FIT_THREADS, score_by: str = "auc"):
     """Search `grid` over the folds of `fold_col`; returns (refitted best model, score rows).
 
     Every (fold, candidate) fit is an independent Spark job and they are
     submitted concurrently.  A candidate's score is the unweighted mean of
-    its fold scores (AUC for classification, RMSE for regression); the best
-    wins, the first candidate on ties, and is refitted on all rows.  Score
-    rows are (candidate, params as text, mean score, is best).
+    its fold scores (`score_by` for classification, RMSE for regression); the
+    best wins, the first candidate on ties, and is refitted on all rows.
+    Score rows are (candidate, params as text, mean score, is best).
     """
     maps = param_maps(est, grid)
     k = int(df.agg(F.max(fold_col)).first()[0]) + 1
-    ev = evaluator(task, label)
+    ev = evaluator(task, label, score_by)
 
     def score(f: int, i: int) -> float:
         model = est.fit(df.where(F.col(fold_col) != f), maps[i])

@@ -1,9 +1,9 @@
 """Responder classification and outcome regression with MLlib learners.
 
 Responder jobs read the modelling matrix (`feature_rows`); the label is
-`responder_state` or `responder_trait`.  Rows with a missing feature are
-left out, folds are stratified portable-hash folds, and classifiers are
-weighted to balance the classes.  Outcome-regressor jobs read the trial
+`responder_state` or `responder_trait`.  A missing feature takes its mean
+over the training rows, folds are stratified portable-hash folds, and
+classifiers are weighted to balance the classes.  Outcome-regressor jobs read the trial
 table of the advantage study and search within each arm over its outer
 folds.
 """
@@ -11,6 +11,7 @@ folds.
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,21 +31,27 @@ PRESETS = {"forest": learners.FOREST_PRESETS, "boosted": learners.BOOSTED_PRESET
 
 def prepared(spark: SparkSession, root: str, target: str = "state", seed: str = FOLD_SEED,
              k: int = N_FOLDS) -> DataFrame:
-    """Complete modelling rows with label, balanced weight, stratified fold and feature vector."""
+    """All modelling rows with label, balanced weight and stratified fold."""
     rows = read_features(spark, root).withColumn("label", F.col(f"responder_{target}").cast("double"))
-    rows = folds.hash_folds(learners.assemble(rows, FEATURE_COLUMNS), "row_no", ["label"], k, seed)
+    rows = folds.hash_folds(rows, "row_no", ["label"], k, seed)
     # Learners pass over their input many times; materialize it once.
     return cut_lineage(learners.with_balanced_weights(rows, "label"))
 
 
-def _preset(kind: str, target: str, weighted: bool = True):
+def _learner(kind: str, weighted: bool = True):
+    """An untuned classifier that fills missing features with their training means."""
+    return learners.on_features(learners.make_estimator(kind, weight="weight" if weighted else None), FEATURE_COLUMNS)
+
+
+def _preset(kind: str, target: str, weighted: bool = True, scaled: bool = False):
     est = learners.make_estimator(kind, weight="weight" if weighted else None)
-    return est.copy({est.getParam(n): v for n, v in PRESETS[kind][target].items()})
+    est = est.copy({est.getParam(n): v for n, v in PRESETS[kind][target].items()})
+    return learners.on_features(est, FEATURE_COLUMNS, scaled)
 
 
 def _search(spark: SparkSession, root: str, kind: str, target: str = "state") -> DataFrame:
     data = prepared(spark, root, target)
-    _, rows = learners.grid_search(data, learners.make_estimator(kind), GRIDS[kind], "classification")
+    _, rows = learners.grid_search(data, _learner(kind), GRIDS[kind], "classification")
     return spark.createDataFrame([(kind, target, *r) for r in rows],
                                            "model string, target string, candidate int, params string, "
                                            "mean_auc double, best boolean")
@@ -86,7 +93,7 @@ def fold_fits(spark: SparkSession, root: str, kind: str, target: str = "state")
         F.lit(kind).alias("model"), F.lit(target).alias("target"), "row_no", "fold",
         F.col("label").cast("int").alias("label"), vector_to_array("probability")[1].alias("prob"),
         F.col("prediction").cast("int").alias("predicted")))
-    return preds, [m.featureImportances.toArray() for m in models]
+    return preds, [m.stages[-1].featureImportances.toArray() for m in models]
 
 
 def _held_out(spark: SparkSession, root: str, kind: str, target: str) -> DataFrame:
@@ -141,23 +148,28 @@ def top_features(spark: SparkSession, root: str) -> DataFrame:
 def importance_spread(spark: SparkSession, root: str, target: str = "state") -> DataFrame:
     """Population deviation of each feature's importance across the trees of the full forest."""
     data = prepared(spark, root, target)
-    model = _preset("forest", target).fit(data)
-    per_tree = np.array([t.featureImportances.toArray() for t in model.trees])
+    model = _preset("forest", target).fit(data).stages[-1]
+    per_tree =np.array([t.featureImportances.toArray() for t in model.trees])
     rows = [(name, float(per_tree[:, j].mean()), float(per_tree[:, j].std()), len(per_tree))
             for j, name in enumerate(FEATURE_COLUMNS)]
     return spark.createDataFrame(rows, "feature string, mean_importance double, sd_importance double, n_trees int")
 
 
-def batch_score(spark: SparkSession, root: str, target: str = "state") -> DataFrame:
-    """Fit the preset forest on all rows and score every row: label and class-1 probability."""
-    data = prepared(spark, root, target)
-    model = _preset("forest", target).fit(data)
-    return model.transform(data).select(
-        "row_no", F.col("label").cast("int").alias("label"),
-        F.col("prediction").cast("int").alias("predicted"), vector_to_array("probability")[1].alias("prob"))
+def batch_score(spark: SparkSession, root: str, target: str = "state", model: PipelineModel | None = None) -> DataFrame:
+    """Score every modelling row with a fitted pipeline: predicted label and class-1 probability.
+
+    The pipeline makes its own feature vector, as `learners.on_features` builds it with `scaled`.  Without one from
+    the caller, the preset forest is fitted on all rows first.
+    """
+    if model is None:
+        model = _preset("forest", target, scaled=True).fit(prepared(spark, root, target))
+    rows = read_features(spark, root).withColumn("label", F.col(f"responder_{target}").cast("int"))
+    return model.transform(rows).select(
+        "row_no", "label", F.col("prediction").cast("int").alias("predicted"),
+        vector_to_array("probability")[1].alias("prob"))
 
 
-def responder_nested_cv(spark: SparkSession, root: str, target: str = "state", inner_k: int = 3) -> DataFrame:
+def responder_nested_cv(spark: SparkSession, root: str, target: str = "state", inner_k: int = N_FOLDS) -> DataFrame:
     """Nested search: inner stratified folds choose a candidate within each outer training set.
 
     Returns per model and outer fold the winner's held-out AUC and params.
@@ -168,7 +180,8 @@ def responder_nested_cv(spark: SparkSession, root: str, target: str = "state", i
         train = outer.where(F.col("outer") != o).drop("weight")
         train = folds.hash_folds(train, "row_no", ["label"], inner_k, FOLD_SEED)
         train = cut_lineage(learners.with_balanced_weights(train, "label"))
-        model, scores = learners.grid_search(train, learners.make_estimator(kind), GRIDS[kind], "classification")
+        # The outer folds already run side by side.
+        model, scores = learners.grid_search(train, _learner(kind), GRIDS[kind], "classification", threads=1)
         best = next(r for r in scores if r[3])
         test = model.transform(outer.where(F.col("outer") == o)).withColumn(
             "prob", vector_to_array("probability")[1])
@@ -205,12 +218,12 @@ def rescore_winners(spark: SparkSession, root: str, target: str = "state") -> Da
     winners = sorted({(r["model"], int(r["candidate"])) for r in
                       responder_nested_cv(spark, root, target).select("model", "candidate").collect()})
     data = prepared(spark, root, target)
-    maps = {kind: learners.param_maps(learners.make_estimator(kind), GRIDS[kind]) for kind, _ in winners}
+    tuned = {kind: _learner(kind) for kind, _ in winners}
+    maps = {kind: learners.param_maps(est, GRIDS[kind]) for kind, est in tuned.items()}
     auc_eval = learners.evaluator("classification")
 
     def fold_auc(kind: str, cand: int, f: int) -> tuple:
-        est = learners.make_estimator(kind)
-        model = est.fit(data.where(F.col("fold") != f), maps[kind][cand])
+        model = tuned[kind].fit(data.where(F.col("fold") != f), maps[kind][cand])
         return (kind, target, cand, f, float(auc_eval.evaluate(model.transform(data.where(F.col("fold") == f)))))
 
     rows = learners.in_parallel([lambda kind=kind, c=c, f=f: fold_auc(kind, c, f)
@@ -231,18 +244,17 @@ def supervised_learning_curve(spark: SparkSession, root: str, target: str = "sta
 
     For every shot count n and seed of the few-shot sweep, the n rows with
     the smallest portable hash H(seed, row_no) (ties by row_no) form the
-    training set, drawn without replacement, and every other complete row
-    is the test set.  The runs are fitted concurrently.  Per shot count:
+    training set, drawn without replacement, and every other row is the
+    test set.  The runs are fitted concurrently.  Per shot count:
     runs, mean and sample deviation of accuracy, and mean training and test
     sizes.
     """
     from armwise.functions.hashing import portable_hash
     from armwise.operators.fewshot import SEEDS, SHOT_COUNTS
     from armwise.operators.ranking import hash_buckets, rank_in_buckets
-    rows = learners.assemble(read_features(spark, root).withColumn(
-        "label", F.col(f"responder_{target}").cast("double")), FEATURE_COLUMNS)
+    rows = read_features(spark, root).withColumn("label", F.col(f"responder_{target}").cast("double"))
     seeds = F.array(*[F.lit(int(x)) for x in SEEDS])
-    keyed = rows.select("row_no", "label", "features", F.explode(seeds).alias("seed")).withColumn(
+    keyed = rows.select("row_no", "label", *FEATURE_COLUMNS, F.explode(seeds).alias("seed")).withColumn(
         "_h", portable_hash(F.col("seed").cast("string"), F.col("row_no")))
     ranked = cut_lineage(rank_in_buckets(hash_buckets(keyed, "_h"), ["seed"], ["_h", "row_no"], "draw_rank"))
 
@@ -266,7 +278,7 @@ def supervised_learning_curve(spark: SparkSession, root: str, target: str = "sta
 PRUNING_ALPHA = {"state": 0.13176, "trait": 0.08819}
 
 
-def prune_trees(spark: SparkSession, root: str, target: str = "state", max_depth: int = 8) -> DataFrame:
+def prune_trees(spark: SparkSession, root: str, target: str = "state") -> DataFrame:
     """Cost-complexity pruning path of a class-balanced tree on all rows, cut at the preset alpha.
 
     The tree is grown by MLlib on the weighted rows, saved to a new folder in
@@ -277,8 +289,9 @@ def prune_trees(spark: SparkSession, root: str, target: str = "state", max_depth
     from armwise.operators import pruning
     from armwise.session import scratch_path
     data = prepared(spark, root, target)
-    model = DecisionTreeClassifier(featuresCol="features", labelCol="label", weightCol="weight",
-                                   maxDepth=max_depth, seed=67).fit(data)
+    tree = DecisionTreeClassifier(featuresCol="features", labelCol="label", weightCol="weight",
+                                  maxDepth=learners.FOREST_PRESETS[target]["maxDepth"], seed=67)
+    model = learners.on_features(tree, FEATURE_COLUMNS).fit(data).stages[-1]
     nodes = pruning.node_table(spark, model, scratch_path(spark, "tree"))
     return pruning.prune_at(pruning.pruning_path(nodes), PRUNING_ALPHA[target]).withColumn(
         "target", F.lit(target))

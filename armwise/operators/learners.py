@@ -33,9 +33,9 @@ FOREST_PRESETS = {"state": {"numTrees": 50, "maxDepth": 10}, "trait": {"numTrees
 BOOSTED_PRESETS = {"state": {"maxDepth": 5, "stepSize": 0.05, "maxIter": 100},
                    "trait": {"maxDepth": 5, "stepSize": 0.05, "maxIter": 100}}
 
-# Search grids.  The *_FULL grids hold every value worth a long search, except
-# that MLlib's boosting has no gamma, L1 or L2 penalty to tune; the default grids
-# keep the same axes at fewer values.  MLlib bounds rows per child rather than
+# Search grids.  The *_FULL grids are wider ones for callers with time for a long
+# search; the default grids are small.  No grid tunes a pruning alpha, gamma, or
+# L1 and L2 penalties, which MLlib's trees don't have.  MLlib bounds rows per child rather than
 # rows per split, so a minimum split of s becomes about s/2 rows per child, and
 # "no depth limit" becomes MLlib's largest depth, 30.
 FOREST_GRID_FULL = {"numTrees": [5, 10, 25, 50, 100, 150], "maxDepth": [30, 5, 10, 20],

@@ -23,6 +23,8 @@ from armwise.session import scratch_path
 
 Symbols = Callable[[TextBlock], tuple[np.ndarray, np.ndarray]]
 CHUNK = 1_000_000
+#: Keys that a task derives from another table, at least.
+TASK_KEYS = 100_000
 
 
 def word_symbols(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -65,25 +67,30 @@ class KneserNey:
 
         Probabilities sum to 1 over the counted symbols and one unknown symbol.
         """
-        wanted, back = np.unique(keys, return_inverse=True)
+        # Each level looks up its distinct n-grams only; `back` leads from the n-grams of the next level to them.
+        grams, back = {}, {}
+        wanted = keys
+        for level in range(self.order, 0, -1):
+            grams[level], back[level] = np.unique(wanted & np.uint64((1 << self.bits * level) - 1), return_inverse=True)
+            wanted = grams[level]
         first = self.counts[1]
         ones, twos = first.ones[:2]
         total = max(first.total, 1)
         spare = float(np.dot(self.discounts[1], (ones, twos, first.size - ones - twos))) / total if first.size else 1.0
-        chance = np.full(len(wanted), spare / (first.size + 1))
+        chance = np.full(len(grams[1]), spare / (first.size + 1))
         for level in range(1, self.order + 1):
-            gram = wanted & np.uint64((1 << self.bits * level) - 1)
-            count = self.counts[level].find(gram)[:, 0]
+            count = self.counts[level].find(grams[level])[:, 0]
             kept = np.maximum(count - self._discount(level, count), 0)
             if level == 1:
                 chance += kept / total
             else:
-                seen = self.contexts[level].find(gram >> np.uint64(self.bits))
+                chance = chance[back[level - 1]]
+                seen = self.contexts[level].find(grams[level] >> np.uint64(self.bits))
                 whole = seen[:, 0]
                 freed = seen[:, 1:] @ np.array(self.discounts[level])
                 known = whole > 0
                 chance[known] = (kept[known] + freed[known] * chance[known]) / whole[known]
-        return np.log10(chance)[back]
+        return np.log10(chance)[back[self.order]]
 
     def _discount(self, level: int, count: np.ndarray) -> np.ndarray:
         return np.array([0.0, *self.discounts[level]])[np.minimum(count, 3).astype(int)]
@@ -100,7 +107,7 @@ def _discounts(ones: tuple[int, int, int, int]) -> tuple[float, float, float]:
 
 
 def _derived(table: SortedTable, spark, columns: Callable, segments: int) -> DataFrame:
-    """Blocks computed from the arrays of another table, a task per segment."""
+    """Blocks computed from the arrays of another table, in tasks of some segments each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def parts():
@@ -111,7 +118,8 @@ def _derived(table: SortedTable, spark, columns: Callable, segments: int) -> Dat
                         yield columns(keys[low:low + CHUNK], amounts[low:low + CHUNK, 0])
         yield from blocks(parts(), segments)
 
-    numbers = spark.range(0, table.segments, 1, table.segments)
+    # Every task hands on a block per segment, so small tables take few tasks.
+    numbers = spark.range(0, table.segments, 1, min(table.segments, table.size // TASK_KEYS + 1))
     if table.size == 0:
         numbers = numbers.limit(0)
     else:

@@ -100,6 +100,25 @@ def test_rule_counts_equal_plain_ones(docs, rows, empty):
     assert quality_rules.judge(empty).count() == 0
 
 
+def test_perplexity_bands_reject_noise_however_common(spark):
+    # Made-up noise: signs after every word, or capitals with exclamation marks.
+    source = random.Random(5)
+    noise = (lambda t: t.replace(" ", "&&& "), lambda t: t.upper().replace(" ", "!! "))
+    rows = [(i, noise[i // 3 % 2](sentence(source, 90)) if i % 3 == 0 else sentence(source, 90), "en", int(i % 3 > 0))
+            for i in range(600)]
+    docs = spark.createDataFrame([r[:3] for r in rows], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(r[0], r[3]) for r in rows[:300]], "doc_id long, quality int")
+    got = by_id(quality_rules.judge(docs, labels))
+    passed = [r for r in rows if not got[r[0]]["base_failed"]]
+    assert {r[3] for r in passed[len(passed) // 2:]} == {0, 1}
+    assert all(got[r[0]]["kept"] == bool(r[3]) for r in passed)
+
+
+def test_bands_part_good_rows_from_bad_ones():
+    step, good, bad = np.array([900, 600, 650, 700, 300]), np.array([0, 5, 0, 7, 0]), np.array([4, 0, 1, 0, 2])
+    assert quality_rules.best_band(step, good, bad) == (0.45, 0.8)
+
+
 def test_classifier_carries_over_to_unseen_documents(spark, empty):
     source = random.Random(3)
     rows = [(i, sentence(source, 60) if i % 2 else " | ".join(sentence(source, 60).split()), i % 2) for i in range(300)]

@@ -33,20 +33,19 @@ FOREST_PRESETS = {"state": {"numTrees": 50, "maxDepth": 10}, "trait": {"numTrees
 BOOSTED_PRESETS = {"state": {"maxDepth": 5, "stepSize": 0.05, "maxIter": 100},
                    "trait": {"maxDepth": 5, "stepSize": 0.05, "maxIter": 100}}
 
-# Search grids.  The *_FULL grids are wider ones for callers with time for a long
-# search; the default grids are small.  No grid tunes a pruning alpha, gamma, or
-# L1 and L2 penalties, which MLlib's trees don't have.  MLlib bounds rows per child rather than
+# Search grids.  No grid tunes a pruning alpha, gamma, or L1 and L2 penalties,
+# which MLlib's trees don't have.  MLlib bounds rows per child rather than
 # rows per split, so a minimum split of s becomes about s/2 rows per child, and
-# "no depth limit" becomes MLlib's largest depth, 30.
-FOREST_GRID_FULL = {"numTrees": [5, 10, 25, 50, 100, 150], "maxDepth": [30, 5, 10, 20],
-                    "minInstancesPerNode": [1, 2, 5]}
-FOREST_GRID = {"numTrees": [25, 50], "maxDepth": [5, 10]}
-BOOSTED_GRID_FULL = {"maxDepth": [3, 5, 7], "stepSize": [0.01, 0.05], "maxIter": [1000]}
-BOOSTED_GRID = {"maxDepth": [3, 5], "stepSize": [0.05], "maxIter": [50]}
-TREE_REGRESSOR_GRID = {"maxDepth": [2, 3, 5, 8], "minInstancesPerNode": [1, 5, 10]}
-FOREST_REGRESSOR_GRID = {"numTrees": [25, 50], "maxDepth": [3, 6], "featureSubsetStrategy": ["all", "sqrt"]}
-BOOSTED_REGRESSOR_GRID = {"maxIter": [50], "maxDepth": [2, 3], "stepSize": [0.05, 0.1],
-                          "subsamplingRate": [0.8, 1.0]}
+# "no depth limit" becomes MLlib's largest depth, 30.  Boosted trees draw their
+# share of the features at every split, not once per tree.  The Huber solver
+# finds its own step size.
+FOREST_GRID = {"numTrees": [5, 10, 25, 50, 100, 150], "maxDepth": [30, 5, 10, 20], "minInstancesPerNode": [1, 2, 5]}
+BOOSTED_GRID = {"maxDepth": [3, 5, 7], "stepSize": [0.01, 0.05], "maxIter": [1000]}
+TREE_REGRESSOR_GRID = {"maxDepth": [30, 5, 10, 20], "minInstancesPerNode": [1, 2, 5]}
+FOREST_REGRESSOR_GRID = {"numTrees": [100, 200, 500], "maxDepth": [30, 10, 20], "minInstancesPerNode": [1, 2, 5],
+                         "featureSubsetStrategy": ["all", "sqrt", "log2"], "bootstrap": [True, False]}
+BOOSTED_REGRESSOR_GRID = {"maxIter": [100, 300], "maxDepth": [3, 5, 7], "stepSize": [0.01, 0.1, 0.3],
+                          "subsamplingRate": [0.8, 1.0], "featureSubsetStrategy": ["0.8", "all"]}
 HUBER_GRID = {"regParam": [1e-4, 1e-3, 1e-2]}
 
 

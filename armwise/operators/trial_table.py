@@ -6,6 +6,8 @@ One row per randomized subject with a complete outcome: the arm and its
 negative value means a faster decline than average), and the encoded
 baseline features:
 
+- `STAI_1`, `AQ7` and so on: 0-1 score of each questionnaire item in the
+  subject's latest submission of its form;
 - `scale_<name>`: mean 0-1 item score of each questionnaire scale in the
   subject's latest baseline submission;
 - `age`, `tmb_base`, `lc_baseline` from the second survey;
@@ -15,7 +17,7 @@ baseline features:
 
 Features are first built in long form (subject, feature, value), which has a
 fixed schema whatever the vocabulary, and then pivoted on the feature names;
-the name list is a bounded vocabulary (scales plus encoder levels).  Missing
+the name list is a bounded vocabulary (items, scales and encoder levels).  Missing
 feature values are filled with the feature's mean over the table.
 """
 
@@ -40,6 +42,7 @@ def _clean_name(c: F.Column) -> F.Column:
 def long_baseline_features(answers: DataFrame, scale_items: DataFrame, profiles: DataFrame) -> DataFrame:
     """(subject_id, feature, value) for every encoded baseline feature."""
     scored = questionnaire.item_scores(answers, scale_items)
+    items = scored.select("subject_id", F.col("item_code").alias("feature"), F.col("score").alias("value"))
     scales = questionnaire.scale_totals(scored).select(
         "subject_id", F.concat(F.lit("scale_"), F.lower("scale")).alias("feature"),
         F.col("mean_score").alias("value"))
@@ -52,7 +55,10 @@ def long_baseline_features(answers: DataFrame, scale_items: DataFrame, profiles:
         "subject_id", _clean_name(F.col("column")).alias("feature"), "value")
     flags = encoders.multi_hot(profiles, FLAG_PREFIXES).select(
         "subject_id", _clean_name(F.col("flag")).alias("feature"), F.col("value").cast("double"))
-    return scales.unionByName(numbers).unionByName(meditate).unionByName(ethnicity).unionByName(flags)
+    out = items
+    for part in (scales, numbers, meditate, ethnicity, flags):
+        out = out.unionByName(part)
+    return out
 
 
 def outcome_rows(visits: DataFrame, rosters: DataFrame, visit_schedule: DataFrame) -> tuple[DataFrame, dict]:

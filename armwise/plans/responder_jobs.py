@@ -10,6 +10,8 @@ folds.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -21,6 +23,7 @@ from armwise.plans import advantage_jobs
 from armwise.session import cut_lineage
 from armwise.sources.tables import FEATURE_COLUMNS, read_features
 
+TARGETS = ("state", "trait")
 N_FOLDS = 5
 FOLD_SEED = "1"
 OUTER_SEED = "31"
@@ -169,14 +172,16 @@ def batch_score(spark: SparkSession, root: str, target: str = "state", model: Pi
         vector_to_array("probability")[1].alias("prob"))
 
 
-def responder_nested_cv(spark: SparkSession, root: str, target: str = "state", inner_k: int = N_FOLDS) -> DataFrame:
+def responder_nested_cv(spark: SparkSession, root: str, targets: Sequence[str] = TARGETS,
+                        inner_k: int = N_FOLDS) -> DataFrame:
     """Nested search: inner stratified folds choose a candidate within each outer training set.
 
-    Returns per model and outer fold the winner's held-out AUC and params.
+    Returns per model, target and outer fold the winner's held-out AUC and params.
     """
-    outer = prepared(spark, root, target, seed=OUTER_SEED).withColumnRenamed("fold", "outer")
+    rows_of = {t: prepared(spark, root, t, seed=OUTER_SEED).withColumnRenamed("fold", "outer") for t in targets}
 
-    def one(kind: str, o: int) -> tuple:
+    def one(kind: str, target: str, o: int) -> tuple:
+        outer = rows_of[target]
         train = outer.where(F.col("outer") != o).drop("weight")
         train = folds.hash_folds(train, "row_no", ["label"], inner_k, FOLD_SEED)
         train = cut_lineage(learners.with_balanced_weights(train, "label"))
@@ -188,14 +193,14 @@ def responder_nested_cv(spark: SparkSession, root: str, target: str = "state", i
         auc = metrics.roc_auc(test, [], "label", "prob").first()["auc"]
         return (kind, target, o, int(best[0]), best[1], float(best[2]), None if auc is None else float(auc))
 
-    rows = learners.in_parallel([lambda kind=kind, o=o: one(kind, o)
-                                 for kind in ("forest", "boosted") for o in range(N_FOLDS)])
+    rows = learners.in_parallel([lambda kind=kind, target=target, o=o: one(kind, target, o)
+                                 for kind in ("forest", "boosted") for target in targets for o in range(N_FOLDS)])
     return spark.createDataFrame(rows, "model string, target string, outer_fold int, candidate int, "
                                                "params string, inner_auc double, outer_auc double")
 
 
 def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    """Outer-fold AUC per model: mean, population deviation, 95% t interval, error bars, rank."""
+    """Outer-fold AUC per model and target: mean, population deviation, 95% t interval, error bars, rank."""
     per = responder_nested_cv(spark, root)
     iv = metrics.t_interval_table(per, ["model", "target"], "outer_auc")
     from pyspark.sql.window import Window
@@ -206,8 +211,8 @@ def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
         "rank", F.row_number().over(w))
 
 
-def rescore_winners(spark: SparkSession, root: str, target: str = "state") -> DataFrame:
-    """Cross-validate each distinct outer-fold winner again on all rows; flag the best per model.
+def rescore_winners(spark: SparkSession, root: str, targets: Sequence[str] = TARGETS) -> DataFrame:
+    """Cross-validate each distinct outer-fold winner again on all rows; flag the best per model and target.
 
     Every winner of the nested search is fitted on the stratified folds of
     the whole matrix; its fold AUCs give a mean, population deviation and
@@ -215,24 +220,26 @@ def rescore_winners(spark: SparkSession, root: str, target: str = "state") -> Da
     candidate on ties) is reported as the model's choice.
     """
     from pyspark.sql.window import Window
-    winners = sorted({(r["model"], int(r["candidate"])) for r in
-                      responder_nested_cv(spark, root, target).select("model", "candidate").collect()})
-    data = prepared(spark, root, target)
-    tuned = {kind: _learner(kind) for kind, _ in winners}
+    winners = sorted({(r["model"], r["target"], int(r["candidate"])) for r in
+                      responder_nested_cv(spark, root, targets).select("model", "target", "candidate").collect()})
+    rows_of = {t: prepared(spark, root, t) for t in targets}
+    tuned = {kind: _learner(kind) for kind, _, _ in winners}
     maps = {kind: learners.param_maps(est, GRIDS[kind]) for kind, est in tuned.items()}
     auc_eval = learners.evaluator("classification")
 
-    def fold_auc(kind: str, cand: int, f: int) -> tuple:
+    def fold_auc(kind: str, target: str, cand: int, f: int) -> tuple:
+        data = rows_of[target]
         model = tuned[kind].fit(data.where(F.col("fold") != f), maps[kind][cand])
         return (kind, target, cand, f, float(auc_eval.evaluate(model.transform(data.where(F.col("fold") == f)))))
 
-    rows = learners.in_parallel([lambda kind=kind, c=c, f=f: fold_auc(kind, c, f)
-                                 for kind, c in winners for f in range(N_FOLDS)])
+    rows = learners.in_parallel([lambda kind=kind, target=target, c=c, f=f: fold_auc(kind, target, c, f)
+                                 for kind, target, c in winners for f in range(N_FOLDS)])
     per_fold = spark.createDataFrame(rows, "model string, target string, candidate int, fold int, auc double")
     iv = metrics.t_interval_table(per_fold, ["model", "target", "candidate"], "auc")
     params = spark.createDataFrame(
         [(kind, c, ", ".join(f"{p.name}={v}" for p, v in sorted(maps[kind][c].items(), key=lambda kv: kv[0].name)))
-         for kind, c in winners], "model string, candidate int, params string")
+         for kind, c in sorted({(kind, c) for kind, _, c in winners})],
+        "model string, candidate int, params string")
     w = Window.partitionBy("model", "target").orderBy(F.desc("mean"), "candidate")
     return iv.join(params, ["model", "candidate"]).withColumn("best", F.row_number().over(w) == 1).select(
         "model", "target", "candidate", "params", "k", F.col("mean").alias("auc"), "sd", "ci_lower",

@@ -21,6 +21,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _NEWLINE = np.zeros(256, bool)
 _NEWLINE[0x0A] = True
+_SIGNS = np.zeros(256, bool)
+_SIGNS[[*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = True
 _BASE = 0x9E3779B97F4A7C15 | 3
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 
@@ -71,6 +73,14 @@ class TextBlock:
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
         self.data, self.offsets, self.rows = data, offsets, len(offsets) - 1
 
+    def hashes(self, start: np.ndarray, end: np.ndarray, fold_case: bool) -> np.ndarray:
+        """A 64-bit hash of each run of bytes from `start` up to `end`; `fold_case` ignores the case of A-Z."""
+        n = len(self.data)
+        power, inverse = _powers(max(1 << 21, 1 << int(n + 1).bit_length()))
+        total = np.zeros(n + 1, np.uint64)
+        np.cumsum(_byte_values(fold_case)[self.data] * power[:n], out=total[1:])
+        return mix((total[end] - total[start]) * inverse[start])
+
     def _spans(self, separators: np.ndarray, fold_case: bool) -> Spans:
         n = len(self.data)
         inside = np.zeros(n + 2, bool)
@@ -80,16 +90,16 @@ class TextBlock:
         start = np.flatnonzero(inside[1:] & (~inside[:-1] | first))
         end = np.flatnonzero(inside[:-1] & (~inside[1:] | first))
         row = np.searchsorted(self.offsets, start, side="right") - 1
-        size = max(1 << 21, 1 << int(n + 1).bit_length())
-        power, inverse = _powers(size)
-        total = np.zeros(n + 1, np.uint64)
-        np.cumsum(_byte_values(fold_case)[self.data] * power[:n], out=total[1:])
-        return Spans(row, start, end, mix((total[end] - total[start]) * inverse[start]), self.rows)
+        return Spans(row, start, end, self.hashes(start, end, fold_case), self.rows)
 
     def words(self, fold_case: bool = True) -> Spans:
         """All words, equal ones with equal hashes; `fold_case` ignores the case of A-Z."""
         return self._spans(_SPACE, fold_case)
 
+    def terms(self) -> Spans:
+        """All runs of letters, digits and non-ASCII characters, ignoring the case of A-Z."""
+        return self._spans(_SIGNS, True)
+
     def lines(self) -> Spans:
         """The lines that hold at least one word."""
         lines = self._spans(_NEWLINE, False)

@@ -60,28 +60,20 @@ def correlation(m: dict) -> np.ndarray:
 def r_squared_each(r: np.ndarray, tol: float = 1e-10) -> np.ndarray:
     """R^2 of each feature regressed (with intercept) on all the others.
 
-    Works on the correlation matrix, so scaling does not matter.  A feature
-    in the null space of a rank-deficient matrix gets R^2 = 1.
+    Works on the correlation matrix, so scaling does not matter: the diagonal of its inverse is 1 / (1 - R^2).  One
+    decomposition serves all features.  A feature that takes part in an exact linear relation, which makes the matrix
+    singular, gets R^2 = 1, and a constant feature NaN.
     """
-    p = r.shape[0]
-    out = np.full(p, np.nan)
-    if p == 1:
-        return np.zeros(1)
-    for j in range(p):
-        if np.isnan(r[j, j]):
-            continue
-        others = [k for k in range(p) if k != j and not np.isnan(r[k, k])]
-        if not others:
-            out[j] = 0.0
-            continue
-        a = r[np.ix_(others, others)]
-        b = r[others, j]
-        beta, *_ = np.linalg.lstsq(a, b, rcond=None)
-        r2 = float(b @ beta)
-        resid = a @ beta - b
-        if np.max(np.abs(resid), initial=0.0) > 1e-8:
-            r2 = float(b @ (np.linalg.pinv(a) @ b))
-        out[j] = 1.0 if r2 > 1.0 - tol else max(r2, 0.0)
+    out = np.full(r.shape[0], np.nan)
+    known = np.flatnonzero(~np.isnan(np.diag(r)))
+    if not len(known):
+        return out
+    size, axes = np.linalg.eigh(r[np.ix_(known, known)])
+    null = size <= tol
+    inverse = (axes[:, ~null] ** 2 / size[~null]).sum(axis=1)
+    related = (axes[:, null] ** 2).sum(axis=1) > 1e-8
+    r2 = np.clip(1.0 - 1.0 / np.maximum(inverse, 1.0), 0.0, 1.0)
+    out[known] = np.where(related | (r2 > 1.0 - tol), 1.0, r2)
     return out
 
 

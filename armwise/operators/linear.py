@@ -23,8 +23,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from armwise.operators.gram import complete_rows
-
 # The elastic-net grid: 20 log-spaced alphas in [1e-3, 1e2] x 10 L1 ratios in [0.05, 1].
 ENET_ALPHAS = tuple(float(a) for a in np.logspace(-3, 2, 20))
 ENET_L1_RATIOS = tuple(float(r) for r in np.linspace(0.05, 1.0, 10))
@@ -54,29 +52,43 @@ def merge_all(parts: Sequence[Moments]) -> Moments:
     return out
 
 
-def _partial_moments(group_cols: list[str], cols: list[str]):
-    """Per partition and group: count, mean and co-moment matrix (flattened)."""
-    import pandas as pd
+def _partial_moments(keys: int):
+    """Per partition and group: count, mean and co-moment matrix (flattened), over rows without missing values."""
+    import pyarrow as pa
 
     def run(batches):
         acc: dict[tuple, Moments] = {}
-        for pdf in batches:
-            if pdf.empty:
+        for batch in batches:
+            if not batch.num_rows:
                 continue
-            for key, part in pdf.groupby(group_cols, sort=False):
-                x = part[cols].to_numpy(dtype=float)
+            kinds = batch.schema.types[:keys]
+            x = batch.column(keys).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(batch.num_rows, -1)
+            known = ~np.isnan(x).any(axis=1)
+            groups = list(zip(*(batch.column(i).to_pylist() for i in range(keys)), strict=True))
+            number = {g: i for i, g in enumerate(dict.fromkeys(groups))}
+            group = np.array([number[g] for g in groups])
+            for key, i in number.items():
+                part = x[known & (group == i)]
+                if not len(part):
+                    continue
                 # A constant column's own value, as its rounded mean would leave a tiny variance.
-                mean = np.where(x.min(axis=0) == x.max(axis=0), x[0], x.mean(axis=0))
-                d = x - mean
-                m = Moments(len(x), mean, d.T @ d / len(x))
-                key = key if isinstance(key, tuple) else (key,)
+                mean = np.where(part.min(axis=0) == part.max(axis=0), part[0], part.mean(axis=0))
+                d = part - mean
+                m = Moments(len(part), mean, d.T @ d / len(part))
                 acc[key] = acc[key].merge(m) if key in acc else m
-        rows = [(*k, m.n, m.mean.tolist(), m.cov.ravel().tolist()) for k, m in acc.items()]
-        yield pd.DataFrame(rows, columns=[*group_cols, "_n", "_mean", "_cov"])
+        if acc:
+            columns = [pa.array(values, kind) for values, kind in zip(zip(*acc), kinds)]
+            columns += [pa.array([m.n for m in acc.values()]), pa.array([m.mean for m in acc.values()]),
+                        pa.array([m.cov.ravel() for m in acc.values()])]
+            yield pa.RecordBatch.from_arrays(columns, [f"c{i}" for i in range(len(columns))])
     return run
 
 
-def _merge_partials(cols_count: int):
+# Partitions' summaries are merged in this many bunches per group first, so no task holds a matrix from each of them.
+MERGE_BUNCHES = 64
+
+
+def _merge_partials(cols_count: int, keys: list[str]):
     import pandas as pd
 
     def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
@@ -85,7 +97,7 @@ def _merge_partials(cols_count: int):
                  for n, mu, c in zip(pdf["_n"], pdf["_mean"], pdf["_cov"])]
         m = merge_all(parts)
         return pd.DataFrame([(*key, m.n, m.mean.tolist(), m.cov.ravel().tolist())],
-                            columns=[*pdf.columns[:len(key)], "_n", "_mean", "_cov"])
+                            columns=[*keys, "_n", "_mean", "_cov"])
     return run
 
 
@@ -97,12 +109,16 @@ def moments_frame(df: DataFrame, group_cols: Sequence[str], features: Sequence[s
     """
     group_cols = list(group_cols)
     cols = [*features, label]
-    rows = complete_rows(df, cols).select(*group_cols, *[F.col(c).cast("double") for c in cols])
+    # One array instead of a column for each feature keeps the plan small.
+    rows = df.select(*group_cols, F.array(*[F.col(c).cast("double") for c in cols]).alias("_x"))
     key_fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
                            for f in rows.schema.fields if f.name in group_cols)
     schema = f"{key_fields}, _n bigint, _mean array<double>, _cov array<double>"
-    partials = rows.mapInPandas(_partial_moments(group_cols, cols), schema)
-    return partials.groupBy(*group_cols).applyInPandas(_merge_partials(len(cols)), schema)
+    partials = rows.mapInArrow(_partial_moments(len(group_cols)), schema).withColumn(
+        "_bunch", F.spark_partition_id() % MERGE_BUNCHES)
+    keys = [*group_cols, "_bunch"]
+    bunches = partials.groupBy(*keys).applyInPandas(_merge_partials(len(cols), keys), schema + ", _bunch int")
+    return bunches.drop("_bunch").groupBy(*group_cols).applyInPandas(_merge_partials(len(cols), group_cols), schema)
 
 
 def group_moments(df: DataFrame, group_cols: Sequence[str], features: Sequence[str],
@@ -154,7 +170,7 @@ def _standardized(m: Moments) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def elastic_net(m: Moments, features: Sequence[str], alpha: float, l1_ratio: float,
-                tol: float = 1e-7, max_iter: int = 10_000, start: np.ndarray | None = None) -> LinearFit:
+                tol: float = 1e-7, max_iter: int = 10_000) -> LinearFit:
     """Elastic net on standardized features by cyclic coordinate descent on moments.
 
     Minimizes (1/2n)|y - b0 - Zw|^2 + alpha*l1_ratio*|w|_1 + alpha*(1-l1_ratio)/2*|w|^2,
@@ -163,7 +179,7 @@ def elastic_net(m: Moments, features: Sequence[str], alpha: float, l1_ratio: flo
     """
     c_xx, c_xy, scale = _standardized(m)
     p = len(c_xy)
-    w = np.zeros(p) if start is None else start.copy()
+    w = np.zeros(p)
     l1 = alpha * l1_ratio
     l2 = alpha * (1.0 - l1_ratio)
     diag = np.diag(c_xx) + l2
@@ -207,63 +223,74 @@ def enet_candidates(alphas: Sequence[float] = ENET_ALPHAS,
     return [{"alpha": float(a), "l1_ratio": float(r)} for a in alphas for r in l1_ratios]
 
 
-def elastic_net_batch(m: Moments, features: Sequence[str], candidates: Sequence[dict],
-                      tol: float = 1e-4, max_sweeps: int = 10_000,
-                      start: np.ndarray | None = None) -> list[LinearFit]:
-    """`elastic_net` for many (alpha, l1_ratio) candidates on the same moments at once.
+def _lasso_step(gram: np.ndarray, b: np.ndarray, l1: float, l2: float, w: np.ndarray, at: np.ndarray,
+                sign: np.ndarray) -> tuple[np.ndarray, float]:
+    """Move the coefficients `at` towards their best values under the given signs; also returns the gain.
 
-    The coordinate updates run on a candidates x p matrix, so one sweep is p
-    vector operations whatever the number of candidates; candidates that have
-    converged drop out of later sweeps.  A candidate has converged when no
-    coefficient moved by more than `tol` times its largest coefficient
-    during a sweep.  `start` (candidates x p, on the
-    standardized scale) warm-starts the descent, e.g. from a neighbouring fold.
+    The best values solve a linear system.  On the way there, the objective is lowest at a point where some
+    coefficient becomes zero, or at the end.
     """
-    c_xx, c_xy, scale = _standardized(m)
-    p = len(c_xy)
-    alpha = np.array([c["alpha"] for c in candidates], dtype=float)
-    ratio = np.array([c["l1_ratio"] for c in candidates], dtype=float)
-    l1_all = alpha * ratio
-    l2_all = alpha * (1.0 - ratio)
-    w = np.zeros((len(candidates), p)) if start is None else np.array(start, dtype=float)
-    d = np.diag(c_xx)
-    active = np.arange(len(candidates))
-    for _ in range(max_sweeps):
-        wa = w[active]
-        l1, l2 = l1_all[active], l2_all[active]
-        change = np.zeros(len(active))
-        for j in range(p):
-            denom = d[j] + l2
-            rho = c_xy[j] - wa @ c_xx[:, j] + d[j] * wa[:, j]
-            safe = np.where(denom > 0, denom, 1.0)
-            new = np.where(denom > 0, np.sign(rho) * np.maximum(np.abs(rho) - l1, 0.0) / safe, 0.0)
-            change = np.maximum(change, np.abs(new - wa[:, j]))
-            wa[:, j] = new
-        w[active] = wa
-        size = np.maximum(np.max(np.abs(wa), axis=1), 1e-12)
-        active = active[change > tol * size]
-        if active.size == 0:
-            break
-    center = m.mean[:p]
-    fits = []
-    for row in w:
-        coef = row / scale
-        fits.append(LinearFit(tuple(features), float(m.mean[p] - coef @ center), coef, center, scale))
-    return fits
-
-
-def fit_candidates(m: Moments, features: Sequence[str], candidates: Sequence[dict],
-                   start: np.ndarray | None = None) -> list[LinearFit]:
-    """One fit per candidate: elastic net unless the candidate asks for `ols`."""
-    if all(c.get("model", "elastic_net") == "elastic_net" for c in candidates):
-        return elastic_net_batch(m, features, candidates, start=start)
-    out = []
-    for c in candidates:
-        if c.get("model") == "ols":
-            out.append(ordinary_least_squares(m, features))
+    part = gram[np.ix_(at, at)] + (l2 + 1e-11) * np.eye(len(at))
+    old = w[at]
+    step = np.linalg.solve(part, b[at] - l1 * sign[at]) - old
+    with np.errstate(divide="ignore", invalid="ignore"):
+        stops = -old / step
+    stops = np.append(stops[(stops > 0) & (stops < 1)], 1.0)
+    slope, bend = step @ (part @ old - b[at]), step @ part @ step
+    points = old + stops[:, None] * step
+    cost = stops * slope + 0.5 * stops**2 * bend + l1 * (np.abs(points).sum(axis=1) - np.abs(old).sum())
+    best = int(np.argmin(cost))
+    out = w.copy()
+    out[at] = points[best]
+    if stops[best] < 1.0:
+        out[at[np.argmin(np.abs(points[best]))]] = 0.0
+    return out, -float(cost[best])
+
+
+def _active_set(gram: np.ndarray, b: np.ndarray, l1: float, l2: float, w: np.ndarray,
+                tol: float = 1e-8, entering: int = 8) -> np.ndarray:
+    """The elastic-net coefficients for one penalty, from a nearby solution `w`.
+
+    Coefficients that would lower the objective enter, a few at a time, and the non-zero ones are solved for exactly.
+    With more features than rows this takes a few small solves, where coordinate descent creeps.
+    """
+    while True:
+        slope = gram @ w + l2 * w - b
+        sign = np.sign(w)
+        excess = np.where(sign == 0, np.abs(slope) - l1, 0.0)
+        settled = np.all(np.abs(slope + l1 * sign)[sign != 0] <= tol)
+        if settled:
+            new = np.argsort(-excess)[:entering]
+            new = new[excess[new] > tol]
+            if not len(new):
+                return w
+            sign[new] = -np.sign(slope[new])
+        moved, gain = _lasso_step(gram, b, l1, l2, w, np.flatnonzero(sign), sign)
+        if gain <= 1e-15 and settled and entering > 1:
+            entering = 1  # together they stood in each other's way; one alone always gains
+        elif gain <= 1e-15:
+            return w
         else:
-            out.append(elastic_net(m, features, c["alpha"], c["l1_ratio"]))
-    return out
+            w = moved
+
+
+def fit_candidates(m: Moments, features: Sequence[str], candidates: Sequence[dict]) -> list[LinearFit]:
+    """One fit per candidate: elastic net unless the candidate asks for `ols`.
+
+    Elastic nets of one L1 ratio are solved from the largest alpha to the smallest, each from the solution before.
+    """
+    c_xx, c_xy, scale = _standardized(m)
+    fits: dict[int, LinearFit] = {}
+    nets = [i for i, c in enumerate(candidates) if c.get("model", "elastic_net") == "elastic_net"]
+    ratio, w = None, np.zeros(len(c_xy))
+    for i in sorted(nets, key=lambda i: (candidates[i]["l1_ratio"], -candidates[i]["alpha"])):
+        alpha = candidates[i]["alpha"]
+        if candidates[i]["l1_ratio"] != ratio:
+            ratio, w = candidates[i]["l1_ratio"], np.zeros(len(c_xy))
+        w = _active_set(c_xx, c_xy, alpha * ratio, alpha * (1.0 - ratio), w)
+        coef, center = w / scale, m.mean[:-1]
+        fits[i] = LinearFit(tuple(features), float(m.mean[-1] - coef @ center), coef, center, scale)
+    return [fits[i] if i in fits else ordinary_least_squares(m, features) for i in range(len(candidates))]
 
 
 def search_from_blocks(blocks: dict[tuple, Moments], features: Sequence[str],
@@ -277,14 +304,12 @@ def search_from_blocks(blocks: dict[tuple, Moments], features: Sequence[str],
     scores = []
     total = np.zeros(len(candidates))
     count = 0
-    start = None
     for r in sorted({r for r, _ in blocks}):
         folds = sorted(f for rr, f in blocks if rr == r)
         for f in folds:
             train = merge_all([blocks[(r, g)] for g in folds if g != f])
             valid = blocks[(r, f)]
-            fits = fit_candidates(train, features, candidates, start=start)
-            start = np.array([fit.scaled_coef for fit in fits])
+            fits = fit_candidates(train, features, candidates)
             for ci, fit in enumerate(fits):
                 tr = float(np.sqrt(mse_on(train, fit)))
                 va = float(np.sqrt(mse_on(valid, fit)))

@@ -17,8 +17,8 @@ baseline features:
 
 Features are first built in long form (subject, feature, value), which has a
 fixed schema whatever the vocabulary, and then pivoted on the feature names;
-the name list is a bounded vocabulary (items, scales and encoder levels).  Missing
-feature values are filled with the feature's mean over the table.
+the name list is a bounded vocabulary (items, scales and encoder levels).  A
+missing value of a subject in the table takes the feature's mean over the table.
 """
 
 from __future__ import annotations
@@ -32,7 +32,8 @@ from armwise.session import cut_lineage
 META_COLUMNS = ("subject_id", "arm", "arm_code", "baseline_composite", "y")
 PROFILE_NUMBERS = ("age", "tmb_base", "lc_baseline")
 FLAG_PREFIXES = {"diagnosed_anxiety": "DA_", "diagnosed_disorders": "DD_"}
-MAX_FEATURES = 2_000
+# Scale means of the questionnaires whose totals make up the outcome.
+SOURCE_SCALES = ("scale_stai_state", "scale_stai_trait")
 
 
 def _clean_name(c: F.Column) -> F.Column:
@@ -64,7 +65,7 @@ def long_baseline_features(answers: DataFrame, scale_items: DataFrame, profiles:
 def outcome_rows(visits: DataFrame, rosters: DataFrame, visit_schedule: DataFrame) -> tuple[DataFrame, dict]:
     """(subject_id, arm, arm_code, baseline_composite, y) and the mixed-model fit."""
     trial = cohort.trial_visits(visits, rosters, visit_schedule)
-    comp = outcomes.composite(trial)
+    comp = cut_lineage(outcomes.composite(trial))
     slopes, fit = outcomes.mixed_model_slopes(comp)
     base = comp.where(F.col("time") == 0.0).select(
         "subject_id", F.col("composite").alias("baseline_composite"))
@@ -75,16 +76,18 @@ def outcome_rows(visits: DataFrame, rosters: DataFrame, visit_schedule: DataFram
 
 def trial_table(answers: DataFrame, scale_items: DataFrame, visits: DataFrame, rosters: DataFrame,
                 visit_schedule: DataFrame, profiles: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The wide modelling table and its feature names (sorted)."""
-    long = cut_lineage(long_baseline_features(answers, scale_items, profiles))
-    names = [r[0] for r in long.select("feature").distinct().limit(MAX_FEATURES + 1).collect()]
-    if len(names) > MAX_FEATURES:
-        raise ValueError(f"more than {MAX_FEATURES} encoded features")
-    names = sorted(names)
-    wide = long.groupBy("subject_id").pivot("feature", names).agg(F.first("value"))
+    """The wide modelling table and its feature names (sorted).
+
+    A subject must have an outcome, baseline answers and a profile.  The questionnaires that the outcome is made of
+    give no scale feature.
+    """
     rows, _ = outcome_rows(visits, rosters, visit_schedule)
-    table = rows.join(wide, "subject_id", "left")
-    means = table.agg(*[F.avg(c).alias(c) for c in names]).first()
-    filled = table.fillna({c: float(means[c]) for c in names if means[c] is not None})
-    present = [c for c in names if means[c] is not None]
-    return filled.select(*META_COLUMNS, *present), present
+    baseline = answers.where(F.col("form") == "baseline").select("subject_id").distinct()
+    rows = cut_lineage(rows.join(baseline, "subject_id", "left_semi").join(profiles, "subject_id", "left_semi"))
+    long = long_baseline_features(answers, scale_items, profiles).where(~F.col("feature").isin(*SOURCE_SCALES))
+    long = cut_lineage(long.join(rows, "subject_id", "left_semi"))
+    # One row for each feature, a bounded vocabulary.
+    means = dict(long.groupBy("feature").agg(F.avg("value")).where("avg(value) is not null").collect())
+    names = sorted(means)
+    wide = long.groupBy("subject_id").pivot("feature", names).agg(F.first("value"))
+    return rows.join(wide, "subject_id").fillna(means).select(*META_COLUMNS, *names), names

@@ -23,12 +23,21 @@ EXEMPT = ("baseline_composite",)
 
 
 @dataclass
-class Study:
+class Prepared:
+    """The trial table, the features left after pruning, and the folds; what every outcome model starts from."""
     table: DataFrame
     features: list[str]
     kept: list[str]
     pruning: list[dict]
     outer: DataFrame
+    inner: DataFrame
+
+
+@dataclass
+class Study:
+    table: DataFrame
+    kept: list[str]
+    outer: DataFrame
     fit: advantage.AdvantageFit
     adv: DataFrame
 
@@ -44,10 +53,8 @@ def trial(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
                        t["visit_schedule"], t["profiles"])
 
 
-def study(spark: SparkSession, root: str, vif_threshold: float | None = VIF_THRESHOLD,
-          candidates: tuple[dict, ...] | None = None) -> Study:
-    """Build, prune, search, fit and predict; memoized per session and inputs."""
-    cands = list(candidates) if candidates else linear.enet_candidates()
+def prepare(spark: SparkSession, root: str, vif_threshold: float | None = VIF_THRESHOLD) -> Prepared:
+    """Build the trial table, drop its collinear features and deal the folds."""
     table, features = trial(spark, root)
     table = cut_lineage(table)
     model_cols = [*EXEMPT, *features]
@@ -57,10 +64,15 @@ def study(spark: SparkSession, root: str, vif_threshold: float | None = VIF_THRE
         pruning = gram.prune_collinear(gram.moments(table, model_cols), vif_threshold, EXEMPT)
     kept = [*EXEMPT, *(r["feature"] for r in pruning if not r["dropped"] and r["feature"] not in EXEMPT)]
     outer, inner = advantage.search_blocks(table)
-    outer = cut_lineage(outer)
-    fit = advantage.fit_advantage(table, kept, cands, outer, inner)
-    adv = cut_lineage(advantage.advantage_table(table, outer, fit))
-    return Study(table, features, kept, pruning, outer, fit, adv)
+    return Prepared(table, features, kept, pruning, cut_lineage(outer), inner)
+
+
+def study(spark: SparkSession, root: str, vif_threshold: float | None = VIF_THRESHOLD,
+          candidates: tuple[dict, ...] | None = None) -> Study:
+    """Prepare, search every outcome model, and predict both arms' outcomes for every subject."""
+    p = prepare(spark, root, vif_threshold)
+    fit = advantage.fit_advantage(p.table, p.kept, list(candidates or linear.enet_candidates()), p.outer, p.inner)
+    return Study(p.table, p.kept, p.outer, fit, cut_lineage(advantage.advantage_table(p.table, p.outer, fit)))
 
 
 def build_trial_table(spark: SparkSession, root: str) -> DataFrame:

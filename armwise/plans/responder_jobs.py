@@ -343,7 +343,7 @@ def mean_abs_attribution(spark: SparkSession, root: str) -> DataFrame:
 # outcome regressors on the trial table ------------------------------------------
 
 def _regressor_search(spark: SparkSession, root: str, kind: str, grid: dict) -> DataFrame:
-    s = advantage_jobs.study(spark, root)
+    s = advantage_jobs.prepare(spark, root)
     rows = s.table.join(s.outer.select("subject_id", F.col("outer").alias("fold")), "subject_id") \
         .withColumn("label", F.col("y"))
     data = cut_lineage(learners.assemble(rows, s.kept))

@@ -45,6 +45,17 @@ class Moments:
         return Moments(n, mean, cov)
 
 
+    def without(self, part: "Moments") -> "Moments":
+        """The moments of the other rows, `part` being those of some of them."""
+        n = self.n - part.n
+        if n == 0:
+            return Moments(0, self.mean * 0, self.cov * 0)
+        mean = (self.n * self.mean - part.n * part.mean) / n
+        d = part.mean - mean
+        cov = (self.n * self.cov - part.n * part.cov - np.outer(d, d) * (n * part.n / self.n)) / n
+        return Moments(n, mean, cov)
+
+
 def merge_all(parts: Sequence[Moments]) -> Moments:
     out = parts[0]
     for m in parts[1:]:
@@ -155,6 +166,10 @@ class LinearFit:
                 expr = expr + F.lit(float(b)) * F.col(c)
         return expr
 
+    def apply(self, x: np.ndarray) -> np.ndarray:
+        """The prediction for each row of a matrix of raw features."""
+        return x @ self.coef + self.intercept
+
     @property
     def scaled_coef(self) -> np.ndarray:
         return self.coef * self.scale

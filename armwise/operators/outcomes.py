@@ -68,6 +68,25 @@ def subject_slopes(panel: DataFrame) -> DataFrame:
     return per.where(F.col("n_points") >= 2)
 
 
+def reml_estimates(s: np.ndarray, rss: float, n: int, z: np.ndarray) -> tuple[np.ndarray, float, bool]:
+    """The random effects' covariance, the residual variance, and whether the covariance is singular.
+
+    `s` is the sample covariance of n subjects' least-squares coefficients under their common design `z`, and `rss`
+    the sum of their squared residuals.  On axes in which the coefficients' error is sigma2 times the identity, the
+    restricted likelihood parts into one term per axis.  An axis that varies less than the error alone would explain
+    has no variance of its own, and its variation goes into the estimate of sigma2.
+    """
+    root = np.linalg.cholesky(z.T @ z)
+    size, axes = np.linalg.eigh(root.T @ s @ root)
+    squares, freedom = rss, n * (len(z) - z.shape[1])
+    empty = 0
+    while empty < len(size) and size[empty] < squares / freedom:
+        squares, freedom, empty = squares + (n - 1) * size[empty], freedom + n - 1, empty + 1
+    sigma2 = squares / freedom
+    back = np.linalg.solve(root.T, axes)
+    return back @ np.diag(np.maximum(size - sigma2, 0.0)) @ back.T, float(sigma2), empty > 0
+
+
 def mixed_model_slopes(panel: DataFrame, times=(0.0, 0.5, 1.0)) -> tuple[DataFrame, dict]:
     """Random intercept-and-slope model fitted by REML on a balanced panel.
 
@@ -76,10 +95,9 @@ def mixed_model_slopes(panel: DataFrame, times=(0.0, 0.5, 1.0)) -> tuple[DataFra
     least-squares coefficients b_i with residual sums RSS_i, residual
     variance sigma2 = sum RSS_i / (n (T - 2)), S the sample covariance of
     the b_i, and G = S - sigma2 (Z'Z)^-1.  The predicted random effects are
-    G S^-1 (b_i - mean b); y is their slope part.  When G is not positive
-    semi-definite the estimate lies on the boundary of the parameter space;
-    G is then projected onto it (negative eigenvalues set to zero) and the
-    fit reports `boundary=True`.
+    G (G + sigma2 (Z'Z)^-1)^-1 (b_i - mean b); y is their slope part.  When that
+    G is not positive semi-definite, the estimate lies on the boundary of the
+    parameter space and the fit reports `boundary=True`; see `reml_estimates`.
 
     Returns (per-subject table, fit summary).  Only the 2 x 2 moments reach
     the driver.
@@ -102,17 +120,10 @@ def mixed_model_slopes(panel: DataFrame, times=(0.0, 0.5, 1.0)) -> tuple[DataFra
     n = int(m["n"])
     if n < 3:
         raise ValueError("the mixed model needs at least three complete subjects")
-    sigma2 = float(m["rss"]) / (n * (t_count - 2))
     z = np.column_stack([np.ones(t_count), np.asarray(times, dtype=float)])
-    ztz_inv = np.linalg.inv(z.T @ z)
     s = np.array([[m["v00"], m["v01"]], [m["v01"], m["v11"]]], dtype=float)
-    g = s - sigma2 * ztz_inv
-    evals, evecs = np.linalg.eigh(g)
-    boundary = bool(evals.min() < 0)
-    if boundary:
-        g = evecs @ np.diag(np.clip(evals, 0.0, None)) @ evecs.T
-    v = g + sigma2 * ztz_inv
-    shrink = g @ np.linalg.inv(v)
+    g, sigma2, boundary = reml_estimates(s, float(m["rss"]), n, z)
+    shrink = g @ np.linalg.inv(g + sigma2 * np.linalg.inv(z.T @ z))
     c10, c11 = float(shrink[1, 0]), float(shrink[1, 1])
     fixed = float(m["mb1"])
     y = F.lit(c10) * (F.col("b0") - F.lit(float(m["mb0"]))) + F.lit(c11) * (F.col("b1") - F.lit(fixed))

@@ -304,42 +304,6 @@ def prune_trees(spark: SparkSession, root: str, target: str = "state") -> DataFr
         "target", F.lit(target))
 
 
-def linear_shap(spark: SparkSession, root: str, target: str = "state") -> DataFrame:
-    """Per held-out row and feature: scaled coefficient x (scaled value - training mean).
-
-    The linear model is least squares of the label on the features,
-    standardized with the training folds' moments; a training set's scaled
-    mean is 0, so the attribution is the scaled coefficient times the row's
-    scaled value.  The attributions of a row sum to its prediction minus the
-    base value (the training mean of the label).
-    """
-    data = folds.hash_folds(read_features(spark, root).withColumn(
-        "label", F.col(f"responder_{target}").cast("double")), "row_no", ["label"], N_FOLDS, FOLD_SEED)
-    blocks = linear.group_moments(data, ["fold"], FEATURE_COLUMNS, "label")
-    out = None
-    for f in sorted(k[0] for k in blocks):
-        train = linear.merge_all([m for (g,), m in blocks.items() if g != f])
-        fit = linear.ordinary_least_squares(train, FEATURE_COLUMNS)
-        held = data.where(F.col("fold") == f)
-        pairs = F.explode(F.array(*[
-            F.struct(F.lit(c).alias("feature"), F.col(c).alias("value"),
-                     (F.lit(float(b)) * (F.col(c) - F.lit(float(mu)))).alias("shap"))
-            for c, b, mu in zip(FEATURE_COLUMNS, fit.coef, fit.center)]))
-        part = held.where(F.greatest(*[F.col(c).isNull() for c in FEATURE_COLUMNS]) == F.lit(False)).select(
-            "row_no", "fold", F.lit(float(train.mean[-1])).alias("base_value"), fit.predict().alias("prediction"),
-            pairs.alias("p")).select("row_no", "fold", "p.feature", "p.value", "p.shap", "base_value", "prediction")
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def mean_abs_attribution(spark: SparkSession, root: str) -> DataFrame:
-    """Mean absolute held-out linear attribution per feature, ranked."""
-    per = linear_shap(spark, root).groupBy("feature").agg(
-        F.avg(F.abs("shap")).alias("mean_abs_shap"), F.count(F.lit(1)).alias("n_rows"))
-    from pyspark.sql.window import Window
-    return per.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("mean_abs_shap"), "feature")))
-
-
 # outcome regressors on the trial table ------------------------------------------
 
 def _regressor_search(spark: SparkSession, root: str, kind: str, grid: dict) -> DataFrame:

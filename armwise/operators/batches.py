@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 
 def in_batches(rows: DataFrame, features: Sequence[str], keep: Sequence[str],
-               run: Callable[[pd.DataFrame, np.ndarray], pd.DataFrame], schema: str) -> DataFrame:
-    """Apply `run(kept columns, feature matrix)` to batches of rows; `schema` names the columns that it adds."""
-    kinds = "".join(f"`{c}` {rows.schema[c].dataType.simpleString()}, " for c in keep)
+               run: Callable[[pd.DataFrame, np.ndarray], pd.DataFrame], schema: str, carry: bool = True) -> DataFrame:
+    """Apply `run(kept columns, feature matrix)` to batches of rows.
+
+    `schema` names the columns that it adds to the kept ones, or all that it returns if it doesn't `carry` those.
+    """
+    kinds = "".join(f"`{c}` {rows.schema[c].dataType.simpleString()}, " for c in keep if carry)
 
     def each(batches):
         for pdf in batches:

@@ -19,8 +19,6 @@ from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,22 +31,6 @@ FOREST_PRESETS = {"state": {"numTrees": 50, "maxDepth": 10}, "trait": {"numTrees
 BOOSTED_PRESETS = {"state": {"maxDepth": 5, "stepSize": 0.05, "maxIter": 100},
                    "trait": {"maxDepth": 5, "stepSize": 0.05, "maxIter": 100}}
 
-# Search grids.  No grid tunes a pruning alpha, gamma, or L1 and L2 penalties,
-# which MLlib's trees don't have.  MLlib bounds rows per child rather than
-# rows per split, so a minimum split of s becomes about s/2 rows per child, and
-# "no depth limit" becomes MLlib's largest depth, 30.  Boosted trees draw their
-# share of the features at every split, not once per tree.  The Huber solver
-# finds its own step size.
-FOREST_GRID = {"numTrees": [5, 10, 25, 50, 100, 150], "maxDepth": [30, 5, 10, 20], "minInstancesPerNode": [1, 2, 5]}
-BOOSTED_GRID = {"maxDepth": [3, 5, 7], "stepSize": [0.01, 0.05], "maxIter": [1000]}
-TREE_REGRESSOR_GRID = {"maxDepth": [30, 5, 10, 20], "minInstancesPerNode": [1, 2, 5]}
-FOREST_REGRESSOR_GRID = {"numTrees": [100, 200, 500], "maxDepth": [30, 10, 20], "minInstancesPerNode": [1, 2, 5],
-                         "featureSubsetStrategy": ["all", "sqrt", "log2"], "bootstrap": [True, False]}
-BOOSTED_REGRESSOR_GRID = {"maxIter": [100, 300], "maxDepth": [3, 5, 7], "stepSize": [0.01, 0.1, 0.3],
-                          "subsamplingRate": [0.8, 1.0], "featureSubsetStrategy": ["0.8", "all"]}
-HUBER_GRID = {"regParam": [1e-4, 1e-3, 1e-2]}
-
-
 # Independent fits submitted at once; each is a Spark job over the cluster.
 FIT_THREADS = 8
 
@@ -101,14 +83,6 @@ def make_estimator(kind: str, label: str = "label", weight: str | None = "weight
         return RandomForestClassifier(**common, **weighting, seed=seed)
     if kind == "boosted":
         return GBTClassifier(**common, **weighting, seed=seed)
-    if kind == "tree_regressor":
-        return DecisionTreeRegressor(**common, seed=seed)
-    if kind == "forest_regressor":
-        return RandomForestRegressor(**common, seed=seed)
-    if kind == "boosted_regressor":
-        return GBTRegressor(**common, seed=seed)
-    if kind == "huber":
-        return LinearRegression(**common, loss="huber", elasticNetParam=0.0, standardization=True)
     raise ValueError(f"unknown learner {kind}")
 
 
@@ -164,28 +138,6 @@ def grid_search(df: DataFrame, est: Estimator, grid: dict, task: str, fold_col:
     return model, rows
 
 
-def cross_val_predict(df: DataFrame, est: Estimator, fold_col: str = "fold", keep: Sequence[str] = ()) -> DataFrame:
-    """One held-out prediction per row: fit on the other folds, transform the fold.
-
-    The folds are fitted concurrently; each fit is a distributed job over
-    the training rows, and the held-out predictions are unioned.
-    """
-    k = int(df.agg(F.max(fold_col)).first()[0]) + 1
-    models = fold_models(df, est, fold_col)
-    parts = []
-    for f, model in enumerate(models):
-        pred = model.transform(df.where(F.col(fold_col) == f))
-        cols = [*keep, fold_col, "prediction"]
-        if "probability" in pred.columns:
-            pred = pred.withColumn("prob", vector_to_array("probability")[1])
-            cols.append("prob")
-        parts.append(pred.select(*cols))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def fold_models(df: DataFrame, est: Estimator, fold_col: str = "fold") -> list:
     """The model of each fold (fitted on the other folds), in fold order."""
     k = int(df.agg(F.max(fold_col)).first()[0]) + 1

@@ -1,26 +1,24 @@
-"""Responder classification and outcome regression with MLlib learners.
+"""Responder classification with MLlib learners.
 
 Responder jobs read the modelling matrix (`feature_rows`); the label is
 `responder_state` or `responder_trait`.  A missing feature takes its mean
 over the training rows, folds are stratified portable-hash folds, and
-classifiers are weighted to balance the classes.  Outcome-regressor jobs read the trial
-table of the advantage study and search within each arm over its outer
-folds.
+classifiers are weighted to balance the classes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armwise.operators import folds, learners, linear, metrics
-from armwise.plans import advantage_jobs
-from armwise.session import cut_lineage
+from armwise.operators import folds, learners, metrics, pruning, tree_models
+from armwise.session import cut_lineage, scratch_path
 from armwise.sources.tables import FEATURE_COLUMNS, read_features
 
 TARGETS = ("state", "trait")
@@ -28,7 +26,6 @@ N_FOLDS = 5
 FOLD_SEED = "1"
 OUTER_SEED = "31"
 CALIBRATION_BINS = {"forest": 20, "boosted": 10}
-GRIDS = {"forest": learners.FOREST_GRID, "boosted": learners.BOOSTED_GRID}
 PRESETS = {"forest": learners.FOREST_PRESETS, "boosted": learners.BOOSTED_PRESETS}
 
 
@@ -41,45 +38,12 @@ def prepared(spark: SparkSession, root: str, target: str = "state", seed: str =
     return cut_lineage(learners.with_balanced_weights(rows, "label"))
 
 
-def _learner(kind: str, weighted: bool = True):
-    """An untuned classifier that fills missing features with their training means."""
-    return learners.on_features(learners.make_estimator(kind, weight="weight" if weighted else None), FEATURE_COLUMNS)
-
-
 def _preset(kind: str, target: str, weighted: bool = True, scaled: bool = False):
     est = learners.make_estimator(kind, weight="weight" if weighted else None)
     est = est.copy({est.getParam(n): v for n, v in PRESETS[kind][target].items()})
     return learners.on_features(est, FEATURE_COLUMNS, scaled)
 
 
-def _search(spark: SparkSession, root: str, kind: str, target: str = "state") -> DataFrame:
-    data = prepared(spark, root, target)
-    _, rows = learners.grid_search(data, _learner(kind), GRIDS[kind], "classification")
-    return spark.createDataFrame([(kind, target, *r) for r in rows],
-                                           "model string, target string, candidate int, params string, "
-                                           "mean_auc double, best boolean")
-
-
-def forest_classifier_search(spark: SparkSession, root: str) -> DataFrame:
-    """Class-balanced random forest tuned by stratified-fold AUC."""
-    return _search(spark, root, "forest")
-
-
-def boosted_classifier_search(spark: SparkSession, root: str) -> DataFrame:
-    """Gradient-boosted trees (logistic loss) tuned by stratified-fold AUC."""
-    return _search(spark, root, "boosted")
-
-
-def grid_search(spark: SparkSession, root: str) -> DataFrame:
-    """Both classifier searches for both targets, winners refitted; one score table."""
-    parts = learners.in_parallel([lambda kind=kind, target=target: _search(spark, root, kind, target)
-                                  for kind in ("forest", "boosted") for target in ("state", "trait")])
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 def fold_fits(spark: SparkSession, root: str, kind: str, target: str = "state") -> tuple[DataFrame, list]:
     """Held-out predictions of every row and each fold model's feature importances.
 
@@ -172,80 +136,6 @@ def batch_score(spark: SparkSession, root: str, target: str = "state", model: Pi
         vector_to_array("probability")[1].alias("prob"))
 
 
-def responder_nested_cv(spark: SparkSession, root: str, targets: Sequence[str] = TARGETS,
-                        inner_k: int = N_FOLDS) -> DataFrame:
-    """Nested search: inner stratified folds choose a candidate within each outer training set.
-
-    Returns per model, target and outer fold the winner's held-out AUC and params.
-    """
-    rows_of = {t: prepared(spark, root, t, seed=OUTER_SEED).withColumnRenamed("fold", "outer") for t in targets}
-
-    def one(kind: str, target: str, o: int) -> tuple:
-        outer = rows_of[target]
-        train = outer.where(F.col("outer") != o).drop("weight")
-        train = folds.hash_folds(train, "row_no", ["label"], inner_k, FOLD_SEED)
-        train = cut_lineage(learners.with_balanced_weights(train, "label"))
-        # The outer folds already run side by side.
-        model, scores = learners.grid_search(train, _learner(kind), GRIDS[kind], "classification", threads=1)
-        best = next(r for r in scores if r[3])
-        test = model.transform(outer.where(F.col("outer") == o)).withColumn(
-            "prob", vector_to_array("probability")[1])
-        auc = metrics.roc_auc(test, [], "label", "prob").first()["auc"]
-        return (kind, target, o, int(best[0]), best[1], float(best[2]), None if auc is None else float(auc))
-
-    rows = learners.in_parallel([lambda kind=kind, target=target, o=o: one(kind, target, o)
-                                 for kind in ("forest", "boosted") for target in targets for o in range(N_FOLDS)])
-    return spark.createDataFrame(rows, "model string, target string, outer_fold int, candidate int, "
-                                               "params string, inner_auc double, outer_auc double")
-
-
-def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    """Outer-fold AUC per model and target: mean, population deviation, 95% t interval, error bars, rank."""
-    per = responder_nested_cv(spark, root)
-    iv = metrics.t_interval_table(per, ["model", "target"], "outer_auc")
-    from pyspark.sql.window import Window
-    w = Window.partitionBy("target").orderBy(F.desc("auc"), "model")
-    return iv.select("model", "target", "k", F.col("mean").alias("auc"), "sd", "ci_lower", "ci_upper",
-                     (F.col("mean") - F.col("ci_lower")).alias("err_low"),
-                     (F.col("ci_upper") - F.col("mean")).alias("err_high")).withColumn(
-        "rank", F.row_number().over(w))
-
-
-def rescore_winners(spark: SparkSession, root: str, targets: Sequence[str] = TARGETS) -> DataFrame:
-    """Cross-validate each distinct outer-fold winner again on all rows; flag the best per model and target.
-
-    Every winner of the nested search is fitted on the stratified folds of
-    the whole matrix; its fold AUCs give a mean, population deviation and
-    95% t interval, and the winner with the highest mean (the first
-    candidate on ties) is reported as the model's choice.
-    """
-    from pyspark.sql.window import Window
-    winners = sorted({(r["model"], r["target"], int(r["candidate"])) for r in
-                      responder_nested_cv(spark, root, targets).select("model", "target", "candidate").collect()})
-    rows_of = {t: prepared(spark, root, t) for t in targets}
-    tuned = {kind: _learner(kind) for kind, _, _ in winners}
-    maps = {kind: learners.param_maps(est, GRIDS[kind]) for kind, est in tuned.items()}
-    auc_eval = learners.evaluator("classification")
-
-    def fold_auc(kind: str, target: str, cand: int, f: int) -> tuple:
-        data = rows_of[target]
-        model = tuned[kind].fit(data.where(F.col("fold") != f), maps[kind][cand])
-        return (kind, target, cand, f, float(auc_eval.evaluate(model.transform(data.where(F.col("fold") == f)))))
-
-    rows = learners.in_parallel([lambda kind=kind, target=target, c=c, f=f: fold_auc(kind, target, c, f)
-                                 for kind, target, c in winners for f in range(N_FOLDS)])
-    per_fold = spark.createDataFrame(rows, "model string, target string, candidate int, fold int, auc double")
-    iv = metrics.t_interval_table(per_fold, ["model", "target", "candidate"], "auc")
-    params = spark.createDataFrame(
-        [(kind, c, ", ".join(f"{p.name}={v}" for p, v in sorted(maps[kind][c].items(), key=lambda kv: kv[0].name)))
-         for kind, c in sorted({(kind, c) for kind, _, c in winners})],
-        "model string, candidate int, params string")
-    w = Window.partitionBy("model", "target").orderBy(F.desc("mean"), "candidate")
-    return iv.join(params, ["model", "candidate"]).withColumn("best", F.row_number().over(w) == 1).select(
-        "model", "target", "candidate", "params", "k", F.col("mean").alias("auc"), "sd", "ci_lower",
-        "ci_upper", "best")
-
-
 def supervised_learning_curve(spark: SparkSession, root: str, target: str = "state") -> DataFrame:
     """Accuracy of the preset forest trained on as many rows as each few-shot run has examples.
 
@@ -286,57 +176,48 @@ PRUNING_ALPHA = {"state": 0.13176, "trait": 0.08819}
 
 
 def prune_trees(spark: SparkSession, root: str, target: str = "state") -> DataFrame:
-    """Cost-complexity pruning path of a class-balanced tree on all rows, cut at the preset alpha.
+    """Every row's prediction by a class-balanced tree before and after pruning at the preset alpha.
 
-    The tree is grown by MLlib on the weighted rows, saved to a new folder in
-    the checkpoint folder and read back as node rows; the path and the step
-    chosen for the preset alpha come from `operators.pruning`.
+    The tree is grown by MLlib on the weighted rows; its pruning path and the pruned node table come from
+    `operators.pruning`.  Columns also tell the leaves before and after, and the steps that pruning took.
     """
-    from pyspark.ml.classification import DecisionTreeClassifier
-    from armwise.operators import pruning
-    from armwise.session import scratch_path
     data = prepared(spark, root, target)
     tree = DecisionTreeClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                                   maxDepth=learners.FOREST_PRESETS[target]["maxDepth"], seed=67)
-    model = learners.on_features(tree, FEATURE_COLUMNS).fit(data).stages[-1]
-    nodes = pruning.node_table(spark, model, scratch_path(spark, "tree"))
-    return pruning.prune_at(pruning.pruning_path(nodes), PRUNING_ALPHA[target]).withColumn(
-        "target", F.lit(target))
-
-
-# outcome regressors on the trial table ------------------------------------------
-
-def _regressor_search(spark: SparkSession, root: str, kind: str, grid: dict) -> DataFrame:
-    s = advantage_jobs.prepare(spark, root)
-    rows = s.table.join(s.outer.select("subject_id", F.col("outer").alias("fold")), "subject_id") \
-        .withColumn("label", F.col("y"))
-    data = cut_lineage(learners.assemble(rows, s.kept))
-    def one(arm: str) -> list:
-        _, scores = learners.grid_search(data.where(F.col("arm") == arm), learners.make_estimator(kind),
-                                         grid, "regression")
-        return [(kind, arm, *r) for r in scores]
-
-    out = [row for part in learners.in_parallel([lambda a=a: one(a) for a in ("treated", "control")])
-           for row in part]
-    return spark.createDataFrame(out, "model string, arm string, candidate int, params string, "
-                                      "mean_rmse double, best boolean")
-
-
-def tree_regressor_search(spark: SparkSession, root: str) -> DataFrame:
-    """A single regression tree of the trial outcome per arm, tuned by fold RMSE."""
-    return _regressor_search(spark, root, "tree_regressor", learners.TREE_REGRESSOR_GRID)
-
-
-def forest_regressor_search(spark: SparkSession, root: str) -> DataFrame:
-    """A random forest regressor of the trial outcome per arm, tuned by fold RMSE."""
-    return _regressor_search(spark, root, "forest_regressor", learners.FOREST_REGRESSOR_GRID)
-
-
-def boosted_regressor_search(spark: SparkSession, root: str) -> DataFrame:
-    """Boosted regression trees of the trial outcome per arm, tuned by fold RMSE."""
-    return _regressor_search(spark, root, "boosted_regressor", learners.BOOSTED_REGRESSOR_GRID)
-
-
-def huber_outcome(spark: SparkSession, root: str) -> DataFrame:
-    """Huber-loss regression with L2 penalty of the trial outcome per arm, tuned by fold RMSE."""
-    return _regressor_search(spark, root, "huber", learners.HUBER_GRID)
+    model = learners.on_features(tree, FEATURE_COLUMNS).fit(data)
+    nodes = cut_lineage(tree_models.class_values(pruning.node_table(spark, model.stages[-1], scratch_path(spark, "tree"))))
+    alpha = PRUNING_ALPHA[target]
+    path = pruning.prune_at(pruning.pruning_path(nodes), alpha).toPandas()
+    filled, names = model.stages[0].transform(data), [f"{c}_filled" for c in FEATURE_COLUMNS]
+    whole = tree_models.score(filled, tree_models.leaves(nodes.toPandas()), names, ["row_no", "label", *names])
+    cut = tree_models.leaves(pruning.pruned(nodes, alpha).toPandas())
+    scored = tree_models.score(whole.withColumnRenamed("score", "prob_full"), cut, names, ["row_no", "label", "prob_full"])
+    return scored.select(F.lit(target).alias("target"), "row_no", F.col("label").cast("int").alias("label"), "prob_full",
+                         F.col("score").alias("prob_pruned"), F.lit(float(alpha)).alias("ccp_alpha"),
+                         F.lit(int(path["n_leaves"].max())).alias("n_leaves_full"), F.lit(len(cut)).alias("n_leaves_pruned"),
+                         F.lit(int(path[path["chosen"]]["step"].max())).alias("steps"))
+
+
+def tree_shap(spark: SparkSession, root: str, target: str = "state") -> DataFrame:
+    """Path-dependent attributions of the preset forest and boosted trees on held-out rows.
+
+    A forest's explain its class-1 probability, boosted trees' their log-odds.  With the base value, a row's
+    attributions sum to the output of the fold model that hasn't seen it.
+    """
+    data = prepared(spark, root, target)
+    names = [f"{c}_filled" for c in FEATURE_COLUMNS]
+
+    def one(kind: str, fold: int) -> DataFrame:
+        model = _preset(kind, target).fit(data.where(F.col("fold") != fold))
+        trees = model.stages[-1]
+        nodes = pruning.node_table(spark, trees, scratch_path(spark, kind))
+        # MLlib's boosted trees sum to half the log-odds.
+        weights = [2.0 * w for w in trees.treeWeights] if kind == "boosted" else None
+        values = tree_models.regression_values if kind == "boosted" else tree_models.class_values
+        held = model.stages[0].transform(data.where(F.col("fold") == fold))
+        found = tree_models.tree_shap(held, tree_models.leaves(values(nodes).toPandas(), weights), names, ["row_no", "fold"])
+        return found.select(F.lit(kind).alias("model"), "row_no", "fold", F.regexp_replace("feature", "_filled$", "")
+                            .alias("feature"), "value", "shap", "base_value")
+
+    return reduce(DataFrame.unionByName, learners.in_parallel(
+        [lambda k=k, f=f: one(k, f) for k in ("forest", "boosted") for f in range(N_FOLDS)]))

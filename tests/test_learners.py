@@ -47,12 +47,3 @@ def test_batch_score_takes_a_fitted_pipeline_and_scores_every_row(spark, sf0001)
     scored = responder_jobs.batch_score(spark, sf0001, model=model)
     assert scored.count() == read_features(spark, sf0001).count()
     assert scored.select("prob").distinct().count() <= 2
-
-
-@pytest.mark.parametrize("kind, grid, size", [
-    ("forest", learners.FOREST_GRID, 72), ("boosted", learners.BOOSTED_GRID, 6),
-    ("tree_regressor", learners.TREE_REGRESSOR_GRID, 12), ("forest_regressor", learners.FOREST_REGRESSOR_GRID, 162),
-    ("boosted_regressor", learners.BOOSTED_REGRESSOR_GRID, 72), ("huber", learners.HUBER_GRID, 3)])
-def test_searches_cover_every_combination(spark, kind, grid, size):
-    assert len({tuple(sorted((p.name, v) for p, v in m.items()))
-                for m in learners.param_maps(learners.make_estimator(kind), grid)}) == size

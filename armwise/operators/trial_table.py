@@ -23,6 +23,8 @@ missing value of a subject in the table takes the feature's mean over the table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,10 +64,11 @@ def long_baseline_features(answers: DataFrame, scale_items: DataFrame, profiles:
     return out
 
 
-def outcome_rows(visits: DataFrame, rosters: DataFrame, visit_schedule: DataFrame) -> tuple[DataFrame, dict]:
+def outcome_rows(visits: DataFrame, rosters: DataFrame, visit_schedule: DataFrame,
+                 scores: Sequence[str] = outcomes.ANXIETY_SCORES) -> tuple[DataFrame, dict]:
     """(subject_id, arm, arm_code, baseline_composite, y) and the mixed-model fit."""
     trial = cohort.trial_visits(visits, rosters, visit_schedule)
-    comp = cut_lineage(outcomes.composite(trial))
+    comp = cut_lineage(outcomes.composite(trial, scores))
     slopes, fit = outcomes.mixed_model_slopes(comp)
     base = comp.where(F.col("time") == 0.0).select(
         "subject_id", F.col("composite").alias("baseline_composite"))
@@ -75,13 +78,14 @@ def outcome_rows(visits: DataFrame, rosters: DataFrame, visit_schedule: DataFram
 
 
 def trial_table(answers: DataFrame, scale_items: DataFrame, visits: DataFrame, rosters: DataFrame,
-                visit_schedule: DataFrame, profiles: DataFrame) -> tuple[DataFrame, list[str]]:
+                visit_schedule: DataFrame, profiles: DataFrame,
+                scores: Sequence[str] = outcomes.ANXIETY_SCORES) -> tuple[DataFrame, list[str]]:
     """The wide modelling table and its feature names (sorted).
 
     A subject must have an outcome, baseline answers and a profile.  The questionnaires that the outcome is made of
     give no scale feature.
     """
-    rows, _ = outcome_rows(visits, rosters, visit_schedule)
+    rows, _ = outcome_rows(visits, rosters, visit_schedule, scores)
     baseline = answers.where(F.col("form") == "baseline").select("subject_id").distinct()
     rows = cut_lineage(rows.join(baseline, "subject_id", "left_semi").join(profiles, "subject_id", "left_semi"))
     long = long_baseline_features(answers, scale_items, profiles).where(~F.col("feature").isin(*SOURCE_SCALES))

@@ -1,19 +1,21 @@
 """The advantage study and the reports derived from it.
 
-The study is computed once per session and folder of tables: the trial
-table and the advantage table are written to the checkpoint folder, so every
-report below (predictions, PAI, fit report, moderation) reads the same stored
-results instead of refitting, and a lost executor recomputes from there.
+Every report below (predictions, PAI, fit report, moderation) starts from a study,
+whose trial table and advantage table lie in the checkpoint folder: its parts
+read stored results, and a lost executor recomputes from there.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armwise.operators import advantage, gram, linear
+from armwise.operators.learners import in_parallel
+from armwise.operators.outcomes import ANXIETY_SCORES
 from armwise.operators.trial_table import trial_table
 from armwise.session import cut_lineage, scratch_path
 from armwise.sources.tables import read_table
@@ -47,15 +49,16 @@ def _tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {n: read_table(spark, root, n) for n in names}
 
 
-def trial(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
+def trial(spark: SparkSession, root: str, scores: tuple[str, ...] = ANXIETY_SCORES) -> tuple[DataFrame, list[str]]:
     t = _tables(spark, root)
     return trial_table(t["answers"], t["scale_items"], t["visits"], t["rosters"],
-                       t["visit_schedule"], t["profiles"])
+                       t["visit_schedule"], t["profiles"], scores)
 
 
-def prepare(spark: SparkSession, root: str, vif_threshold: float | None = VIF_THRESHOLD) -> Prepared:
+def prepare(spark: SparkSession, root: str, vif_threshold: float | None = VIF_THRESHOLD,
+            scores: tuple[str, ...] = ANXIETY_SCORES) -> Prepared:
     """Build the trial table, drop its collinear features and deal the folds."""
-    table, features = trial(spark, root)
+    table, features = trial(spark, root, scores)
     table = cut_lineage(table)
     model_cols = [*EXEMPT, *features]
     if vif_threshold is None:
@@ -70,7 +73,11 @@ def prepare(spark: SparkSession, root: str, vif_threshold: float | None = VIF_TH
 def study(spark: SparkSession, root: str, vif_threshold: float | None = VIF_THRESHOLD,
           candidates: tuple[dict, ...] | None = None) -> Study:
     """Prepare, search every outcome model, and predict both arms' outcomes for every subject."""
-    p = prepare(spark, root, vif_threshold)
+    return fitted(prepare(spark, root, vif_threshold), candidates)
+
+
+def fitted(p: Prepared, candidates: tuple[dict, ...] | None = None) -> Study:
+    """The study of a prepared table, by default with the elastic-net candidates."""
     fit = advantage.fit_advantage(p.table, p.kept, list(candidates or linear.enet_candidates()), p.outer, p.inner)
     return Study(p.table, p.kept, p.outer, fit, cut_lineage(advantage.advantage_table(p.table, p.outer, fit)))
 
@@ -136,53 +143,79 @@ def moderation_bands(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_results(spark: SparkSession, root: str, out_dir: str | None = None,
-                  run_name: str = "elastic_net_vif10", vif_threshold: float | None = VIF_THRESHOLD) -> DataFrame:
-    """Write the advantage table, reports and metrics as CSV and JSON; list what was written.
+                  run_name: str = "elastic_net-anxiety-vif10", vif_threshold: float | None = VIF_THRESHOLD) -> DataFrame:
+    """Write the advantage table, importance report and metrics of a study as CSV and JSON; list what was written.
 
     `out_dir` defaults to a new folder inside the checkpoint folder.
     """
-    return _write_study(study(spark, root, vif_threshold), out_dir or scratch_path(spark, "results"), run_name)
+    return write_study(study(spark, root, vif_threshold), out_dir or scratch_path(spark, "results"), run_name)
+
 
+def metric_record(s: Study) -> DataFrame:
+    """One row per arm: errors of its models, mean outcome, recommendations, and the moderation test's main term."""
+    tests = advantage.moderation_test(s.adv).where("term = 'pai_x_treated'").select(
+        F.col("estimate").alias("moderation"), F.col("p").alias("moderation_p"))
+    return advantage.fit_report(s.adv, s.fit).join(advantage.recommendation_summary(s.adv), "arm").join(
+        tests, F.lit(True), "left")
 
-def _write_study(s: Study, out_dir: str, run_name: str) -> DataFrame:
+
+def write_study(s: Study, out_dir: str, run_name: str) -> DataFrame:
+    """Write all results of a study to `out_dir`/`run_name`; one row per written output."""
+    from armwise.plans.explain_jobs import importances
     spark, base = s.adv.sparkSession, f"{out_dir.rstrip('/')}/{run_name}"
     outputs = {
         "advantage": s.adv,
-        "fit_report": advantage.fit_report(s.adv, s.fit),
+        "importance_report": importances(s),
         "moderation_test": advantage.moderation_test(s.adv),
-        "recommendation_summary": advantage.recommendation_summary(s.adv),
         "coefficients": advantage.coefficient_table(s.fit),
+        "metrics": metric_record(s),
     }
     written = []
     for name, df in outputs.items():
-        for fmt in ("csv", "json"):
-            path = f"{base}/{name}.{fmt}"
-            writer = df.coalesce(1).write.mode("overwrite") if name != "advantage" else df.write.mode("overwrite")
-            (writer.option("header", True).csv(path) if fmt == "csv" else writer.json(path))
-            written.append((run_name, name, fmt, path, df.count()))
+        df = cut_lineage(df)
+        df.write.option("header", True).csv(f"{base}/{name}.csv")
+        df.write.json(f"{base}/{name}.json")
+        written += [(run_name, name, kind, f"{base}/{name}.{kind}", df.count()) for kind in ("csv", "json")]
     return spark.createDataFrame(written, "run string, output string, format string, path string, rows bigint")
 
 
 def advantage_study(spark: SparkSession, root: str) -> DataFrame:
-    """The whole study; returns the advantage table (results are written by write_results)."""
-    return study(spark, root).adv
+    """The whole study, with its results written to a new folder; returns the advantage table and that folder.
+
+    The test of moderation goes with every row: how much the index changes the difference between arms, and its p.
+    """
+    s = study(spark, root)
+    folder = scratch_path(spark, "study")
+    write_study(s, folder, "study")
+    test = next(r for r in advantage.moderation_test(s.adv).collect() if r["term"] == "pai_x_treated")
+    return s.adv.select("*", F.lit(test["estimate"]).alias("moderation"), F.lit(test["p"]).alias("moderation_p"),
+                        F.lit(folder).alias("results"))
 
 
-# The sweep's runs: (folder name, VIF threshold or None for no pruning).
-SWEEP_RUNS = (("elastic_net_vif10", VIF_THRESHOLD), ("elastic_net_no_vif", None))
+#: Outcome scores of the sweep: both anxiety scales together, and each alone.
+SCORE_SETS = {"anxiety": ("stai_state", "stai_trait"), "state": ("stai_state",), "trait": ("stai_trait",)}
+#: Models of the sweep: least squares without a penalty, and the elastic-net search.
+MODELS = {"ols": ({"model": "ols"},), "elastic_net": None}
 
 
 def experiment_sweep(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Run the study with collinearity pruning on and off, one result folder per run.
+    """Every linear model on every outcome, with and without pruning of collinear features; one result folder per run.
 
-    Each run writes its advantage table, reports and metrics under
-    `<out_dir>/<run>`.  Returns the list of written outputs of all runs with
-    the kept-feature count of each.
+    Returns each run's metric record per arm, with the number of features it kept and its folder.
     """
     base = out_dir or scratch_path(spark, "sweep")
-    out = None
-    for name, vif in SWEEP_RUNS:
-        s = study(spark, root, vif)
-        listing = _write_study(s, base, name).withColumn("n_features", F.lit(len(s.kept)))
-        out = listing if out is None else out.unionByName(listing)
-    return out
+
+    def prepared(outcome: str, vif: float | None) -> list[tuple]:
+        p = prepare(spark, root, vif, SCORE_SETS[outcome])
+        return [(f"{model}-{outcome}-{'vif%g' % vif if vif else 'all'}", p, candidates) for model, candidates in MODELS.items()]
+
+    def one(name: str, p: Prepared, candidates: tuple[dict, ...] | None) -> DataFrame:
+        s = fitted(p, candidates)
+        record = cut_lineage(metric_record(s))
+        s.adv.write.parquet(f"{base}/{name}/advantage")
+        record.write.json(f"{base}/{name}/metrics")
+        return record.select(F.lit(name).alias("run"), "*", F.lit(len(p.kept)).alias("n_features"),
+                             F.lit(f"{base}/{name}").alias("folder"))
+
+    starts = in_parallel([lambda o=o, v=v: prepared(o, v) for o in SCORE_SETS for v in (VIF_THRESHOLD, None)], 3)
+    return reduce(DataFrame.unionByName, in_parallel([lambda r=r: one(*r) for runs in starts for r in runs], 4))

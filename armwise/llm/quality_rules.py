@@ -30,8 +30,6 @@ MOST_REPEATED_PERCENT = 50
 #: For languages without labels: half the width of a band in robust standard deviations of the log perplexity, and the
 #: least half width.
 BAND_WIDTH, LEAST_HALF_WIDTH = 5.0, 0.03
-#: With fewer good labels than this the model learns from the whole corpus.
-LEAST_GOOD = 50
 #: Labelled rows are counted in steps of 1 / STEPS of the log perplexity.
 STEPS = 1000
 
@@ -88,9 +86,9 @@ def learn(docs: DataFrame, known: SortedTable | None, id_column: str = "doc_id",
           text: str = "text") -> list[KneserNey]:
     """Two models, each of the good texts in one half of the corpus, for scoring the other half.
 
-    Equal texts are in the same half (see `_half`).  Without enough good labels, one model of all texts.
+    Equal texts are in the same half (see `_half`).  Without any good label, one model of all texts.
     """
-    if known is None or known.total < LEAST_GOOD:
+    if known is None or not known.total:
         return [fit(docs, text, byte_symbols, ORDER, BYTE_BITS)]
 
     def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

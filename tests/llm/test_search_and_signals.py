@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from armwise.llm import periodic_runs, ranked_search, toxicity
+from armwise.llm import periodic_runs, quality_rules, ranked_search, toxicity
 
 SCHEMA = "doc_id long, text string, score string, rank int, length int"
 
@@ -153,3 +153,13 @@ def test_toxicity_without_both_kinds_of_labels(spark):
         model = toxicity.train(table, spark.createDataFrame(labels, "doc_id long, toxic int"))
         assert [r["score"] for r in model.score(table).collect()] == [score, score]
     assert toxicity.train(table.limit(0), spark.createDataFrame([], "doc_id long, toxic int")).score(table.limit(0)).count() == 0
+
+
+def test_quality_rules_work_with_a_single_good_label(spark):
+    source = random.Random(2)
+    docs = spark.createDataFrame([(i, " ".join(source.choice(["one", "two", "three", "four", "five"]) + str(source.randrange(9))
+                                                for _ in range(80)), "", 0, 0) for i in range(12)], SCHEMA)
+    docs = docs.selectExpr("doc_id", "text", "'en' AS lang")
+    labels = spark.createDataFrame([(3, 1), (4, 0)], "doc_id long, quality int")
+    rows = quality_rules.judge(docs, labels).collect()
+    assert len(rows) == 12 and all(0 < r["perplexity"] < math.inf for r in rows)

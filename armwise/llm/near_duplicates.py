@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from armwise.llm.components import connected_components
@@ -193,12 +193,12 @@ def _candidate_groups(docs: DataFrame, common: np.ndarray) -> DataFrame:
     spread = docs.sparkSession.sparkContext.broadcast(common)  # at most an average text's length / COMMON_SHARE
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # copies of one text sign once a task
         for batch in batches:
             for _, block in text_blocks(batch.column(0)):
                 row, found = shingle_sets(block)
                 names = set_names(row, found, block.rows)
-                once = np.zeros(block.rows, bool)
-                once[np.unique(names, return_index=True)[1]] = True
+                once = np.array([n not in seen and not seen.add(n) for n in names.tolist()], bool)
                 own = once[row]
                 owner, signature = sign(row[own], found[own], block.rows, spread.value)
                 yield pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), pa.array(names[owner])],
@@ -275,13 +275,17 @@ def _links(shared: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
         F.max(F.struct("count", "component")).alias("most"), F.sum("count").alias("n"), F.count("*").alias("parts"))
     mixed = placed.join(parts.where("parts > 1"), "group").join(nodes.select("node", "size", "sketch"), "node").select(
         "group", "node", "component", "size", "sketch", (F.col("component") != F.col("most.component")).alias("minor"),
-        F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    # Every node has a block; those of smaller components visit all blocks of their group.
-    home = mixed.withColumn("block", F.pmod(F.hash("node"), "blocks")).withColumn("own", F.lit(True))
-    visits = mixed.where("minor").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn(
-        "own", F.lit(False))
+        F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"),
+        F.ceil((F.col("n") - F.col("most.count")) / BLOCK).cast("int").alias("parties"))
+    # Every node has a block, and those of smaller components are dealt into parties.  Each party visits each block of
+    # its group in a place of its own, so a place holds about two blocks of nodes at most.
+    block, party = (F.pmod(F.hash("node"), F.col(c)) for c in ("blocks", "parties"))
+    home = mixed.select("*", F.lit(True).alias("own"), block.alias("block"),
+                        F.explode(F.sequence(F.lit(0), F.col("parties") - 1)).alias("party"))
+    visits = mixed.where("minor").select("*", F.lit(False).alias("own"), F.explode(
+        F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), party.alias("party"))
     met = home.union(visits).select(
-        F.xxhash64("group", "block").alias("place"), "own", "node", "component", "size", "sketch")
+        F.xxhash64("group", "block", "party").alias("place"), "own", "node", "component", "size", "sketch")
     pairs = met.repartition("place").sortWithinPartitions("place").mapInArrow(_close_pairs, "a long, b long")
     return near.union(_linked(pairs.withColumn("least", F.lit(0.0)), docs, nodes)).select("a", "b")
 
@@ -328,34 +332,60 @@ def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pairs(pa.Table.from_batches(held))
 
 
+def row_key(id_column: str, text: str) -> Column:
+    """A hash of a document's id and text, by which `similar_groups` names its row."""
+    return F.xxhash64(F.col(id_column), F.coalesce(F.col(text), F.lit("")))
+
+
 def similar_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Size of every document's shingle set, and the least id that chains of similar documents reach from it.
 
     Similar documents share at least 80 in 100 of all their five-word shingles.  A document without words is linked
-    with nothing.  Rows with one id count as linked where their texts are; a row without id has a null component.
+    with nothing.  Rows with one id count as linked where their texts are.  Rows without id link like all others; the
+    component of a group that has no id at all is null.
+
+    `row` is the document's `row_key`, and `leads` tells whether it stands for its group: the row with the least id, or
+    any document without words.  Rows with equal id and text lead together.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    docs = docs.select(F.col(id_column).alias("id"), whole.alias("text"), F.xxhash64(id_column, whole).alias("row"))
+    docs = docs.select(F.col(id_column).alias("id"), whole.alias("text"), row_key(id_column, text).alias("row"))
     table = written(_node_table(docs))
     documents = docs.count()
     common = table.where("row is null").groupBy("node").agg(F.sum("size").alias("n")).where(
         F.col("n") >= COMMON_SHARE * documents).select("node").toArrow()["node"].to_numpy().view(np.uint64)
     sizes = table.where("row is not null").dropDuplicates(["row"])
     nodes = cut_lineage(docs.select("id", "row").join(sizes.drop("sketch"), "row"))
-    named = nodes.where("id is not null and size > 0").groupBy("node").agg(F.min(F.struct("id", "row")).alias("first"))
+    named = nodes.where("size > 0").groupBy("node").agg(
+        F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "row")).alias("first"))
 
-    shared = written(_candidate_groups(docs.where("id is not null"), common))
+    shared = written(_candidate_groups(docs, common))
     known = written(named.join(sizes.dropDuplicates(["node"]).select("node", "size", "sketch"), "node").select(
         "node", F.col("first.row").alias("row"), "size", "sketch"))
     groups = connected_components(_links(shared, docs.select("row", "text"), known), "a", "b")
-    least = named.join(groups, "node", "left").select("node", F.col("first.id").alias("first"),
-                                                      F.coalesce("component", "node").alias("component"))
+    least = named.join(groups, "node", "left").select("node", "first", F.coalesce("component", "node").alias("component"))
     low = least.groupBy("component").agg(F.min("first").alias("low"))
+    filled = F.col("size") > 0
     return nodes.join(least.join(low, "component").select("node", "low"), "node", "left").select(
-        F.col("id").alias(id_column), F.col("size").alias("n_shingles"),
-        F.when(F.col("size") > 0, F.col("low")).otherwise(F.col("id")).alias("component_id"))
+        F.col("id").alias(id_column), "row", F.col("size").alias("n_shingles"),
+        F.when(filled, F.col("low.id")).otherwise(F.col("id")).alias("component_id"),
+        (~filled | (F.col("row") == F.col("low.row"))).alias("leads"))
+
+
+def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of `docs`, with all their columns, that are like no row with a lesser id; repeated rows stay once.
+
+    Documents without words all stay.
+    """
+    key = row_key(id_column, text)
+    rows = similar_groups(docs, id_column, text).where("n_shingles > 0").groupBy("row").agg(
+        F.first("leads").alias("leads"), F.count("*").alias("times")).where("not leads or times > 1")
+    rows = cut_lineage(rows.select(F.col("row").alias("_row"), "leads"))
+    keyed = docs.withColumn("_row", key)
+    single = keyed.join(rows.select("_row").hint("shuffle_hash"), "_row", "left_anti")
+    repeated = join_small(keyed, rows.where("leads").select("_row"), "_row").dropDuplicates(["_row"])
+    return single.select(docs.columns).union(repeated.select(docs.columns))
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Group the near duplicates of the whole corpus."""
-    return similar_groups(spark.read.parquet(f"{root}/documents.parquet"))
+    return similar_groups(spark.read.parquet(f"{root}/documents.parquet")).select("doc_id", "n_shingles", "component_id")

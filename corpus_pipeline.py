@@ -2,6 +2,10 @@
 
 Every stage takes (spark, docs, folder of tables) and returns a table, which is
 written and read again before the next one.  Run the whole with `run`.
+
+Stages judge rows, not ids: a row without id or with the id of another one is
+kept or removed for its own text.  A null text counts as an empty one.  An empty
+table stays empty.
 """
 
 from __future__ import annotations
@@ -29,17 +33,16 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the least id of every group of near duplicates."""
-    groups = near_duplicates.similar_groups(docs)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    """The document with the least id of every group of near duplicates, and all documents without words."""
+    return near_duplicates.one_of_each_group(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that don't hold benchmark passages."""
     found = decontamination.contamination(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    bad = found.where("contaminated").select("doc_id").distinct()
-    return docs.join(bad.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    bad = found.where("contaminated").select(F.col("row").alias("_row")).distinct()
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    return keyed.join(bad.hint("shuffle_hash"), "_row", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from armwise.operators.questionnaire import item_scores
+from armwise.operators.questionnaire import item_cells, item_scores
 from armwise.plans import advantage_jobs
 from armwise.sources.tables import read_table
 
@@ -16,3 +16,10 @@ def test_table_holds_the_score_of_every_item(spark, sf0001):
     known = [r for r in scores if r["subject_id"] in table]
     assert len({r["item_code"] for r in known}) > 100
     assert all(table[r["subject_id"]][r["item_code"]] == pytest.approx(r["score"]) for r in known)
+
+
+def test_headers_are_not_parsed_for_every_answer(spark, sf0001, capsys):
+    cells = item_cells(read_table(spark, sf0001, "answers")).where("item_code not in ('AQ1', 'STAI_2')")
+    cells.explain()
+    plan = capsys.readouterr().out
+    assert "item_header" in plan and "regexp" not in plan

@@ -76,3 +76,18 @@ def test_r_squared_of_each_feature_on_the_others():
         e = x[:, j] - others @ np.linalg.lstsq(others, x[:, j], rcond=None)[0]
         assert r2[j] == pytest.approx(1 - e.var() / x[:, j].var())
     assert r2[[2, 3, 5]].tolist() == [1.0] * 3 and np.isnan(r2[6])
+
+
+def test_moments_of_overlapping_groups_equal_those_of_copied_rows(spark):
+    source = np.random.default_rng(3)
+    x = source.normal(size=(200, 3))
+    member = [sorted(map(int, source.choice(5, size=i % 4, replace=False))) for i in range(200)]
+    rows = [(groups, *map(float, r)) for groups, r in zip(member, x)] + [([0, 1], None, 1.0, 1.0)]
+    table = spark.createDataFrame(rows, "groups array<int>, a double, b double, y double").repartition(3)
+    found = {r["_group"]: r for r in linear.shared_moments(table, "groups", ["a", "b"], "y").collect()}
+    assert sorted(found) == [0, 1, 2, 3, 4]
+    for group, r in found.items():
+        own = x[[group in groups for groups in member]]
+        assert r["_n"] == len(own)
+        assert r["_mean"] == pytest.approx(own.mean(axis=0))
+        assert r["_cov"] == pytest.approx(np.cov(own.T, bias=True).ravel())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from armwise.operators.questionnaire import item_cells, item_scores
+from armwise.operators.questionnaire import item_cells, item_scores, scale_totals
 from armwise.plans import advantage_jobs
 from armwise.sources.tables import read_table
 
@@ -23,3 +23,11 @@ def test_headers_are_not_parsed_for_every_answer(spark, sf0001, capsys):
     cells.explain()
     plan = capsys.readouterr().out
     assert "item_header" in plan and "regexp" not in plan
+
+
+def test_answers_are_moved_once_to_be_scored(spark, sf0001, capsys):
+    scores = item_scores(*(read_table(spark, sf0001, n) for n in ("answers", "scale_items")))
+    scale_totals(scores).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning(subject_id") == 1
+    assert "regexp" not in plan

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from armwise.operators import questionnaire
 from armwise.operators.questionnaire import item_cells, item_scores, scale_totals
 from armwise.plans import advantage_jobs
 from armwise.sources.tables import read_table
@@ -31,3 +32,20 @@ def test_answers_are_moved_once_to_be_scored(spark, sf0001, capsys):
     plan = capsys.readouterr().out
     assert plan.count("Exchange hashpartitioning(subject_id") == 1
     assert "regexp" not in plan
+
+
+def test_sweep_scores_the_answers_once(spark, sf0001, monkeypatch):
+    calls = []
+
+    def scored(*args):
+        calls.append(args)
+        return item_scores(*args)
+
+    def stop(*args):
+        raise InterruptedError
+
+    monkeypatch.setattr(questionnaire, "item_scores", scored)
+    monkeypatch.setattr(advantage_jobs, "fitted", stop)
+    with pytest.raises(InterruptedError):
+        advantage_jobs.experiment_sweep(spark, sf0001)
+    assert len(calls) == 1

@@ -34,6 +34,18 @@ def test_answers_are_moved_once_to_be_scored(spark, sf0001, capsys):
     assert "regexp" not in plan
 
 
+def test_scores_are_widened_where_they_lie(spark, sf0001, capsys):
+    scores = item_scores(*(read_table(spark, sf0001, n) for n in ("answers", "scale_items"))).where("item_code != 'AQ2'")
+    codes = ["STAI_2", "AQ2", "AQ1"]
+    wide = questionnaire.score_arrays(scores, codes)
+    wide.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(subject_id") == 1
+    known = {(r["subject_id"], r["item_code"]): r["score"] for r in scores.collect()}
+    rows = wide.collect()
+    assert {r["subject_id"] for r in rows} == {s for s, code in known if code in codes}
+    assert all(r["scores"] == [known.get((r["subject_id"], c)) for c in codes] for r in rows)
+
+
 def test_sweep_scores_the_answers_once(spark, sf0001, monkeypatch):
     calls = []
 

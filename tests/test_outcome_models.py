@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from armwise.operators import gram, linear, outcomes
+from armwise.operators import advantage, gram, linear, outcomes
 
 TIMES = np.array([0.0, 0.5, 1.0])
 
@@ -91,3 +91,12 @@ def test_moments_of_overlapping_groups_equal_those_of_copied_rows(spark):
         assert r["_n"] == len(own)
         assert r["_mean"] == pytest.approx(own.mean(axis=0))
         assert r["_cov"] == pytest.approx(np.cov(own.T, bias=True).ravel())
+
+
+def test_folds_of_few_bytes_are_still_dealt_by_many_tasks(spark):
+    table = spark.range(90).selectExpr("id as subject_id", "if(id % 2 = 0, 'treated', 'control') as arm")
+    inner = advantage.search_blocks(table)[1]
+    assert inner.rdd.getNumPartitions() == advantage.FOLD_TASKS
+    sizes = inner.groupBy("arm", "train_set", "repeat", "inner").count().collect()
+    assert len(sizes) == 2 * 4 * 10 * 3
+    assert {r["count"] for r in sizes} == {10, 15}
